@@ -21,8 +21,10 @@ Parsing rules, kept close to what a browser's DOM gives:
 
 from __future__ import annotations
 
+import sys
 from html.parser import HTMLParser
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -150,6 +152,11 @@ def _rows_of_batches(batches):
         yield pa.RecordBatch.from_pydict(out, schema=schema)
 
 
+# The parser travels to Python workers by value, so executors need only the
+# standard library and pyarrow, not an installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def html_table_rows(pages: DataFrame) -> DataFrame:
     """One row per (table, row) of every page with HTML; see the module notes."""
     src = pages.where(F.col("html").isNotNull()).select(

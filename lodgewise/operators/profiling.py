@@ -81,8 +81,8 @@ def describe_all(df: DataFrame) -> DataFrame:
     if other:
         long = df.select(F.explode(F.array(*[
             F.struct(F.lit(f.name).alias("column_name"),
-                     F.lower(F.col(f.name).cast("string")) if isinstance(f.dataType, T.BooleanType)
-                     else F.col(f.name).cast("string")).alias("v")
+                     (F.lower(F.col(f.name).cast("string")) if isinstance(f.dataType, T.BooleanType)
+                      else F.col(f.name).cast("string")).alias("v"))
             for f in other
         ])).alias("s")).select(F.col("s.column_name").alias("column_name"), F.col("s.v").alias("v"))
         freq = long.where(F.col("v").isNotNull()).groupBy("column_name", "v").count()
