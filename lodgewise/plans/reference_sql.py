@@ -89,7 +89,7 @@ enriched AS (
 )
 """
 
-ENRICHED_LISTINGS_SQL = _ENRICHED.replace("WITH near", "WITH near", 1) + "SELECT * FROM enriched"
+ENRICHED_LISTINGS_SQL = _ENRICHED + "SELECT * FROM enriched"
 
 UNMATCHED_COUNTRIES_SQL = _ENRICHED + "SELECT DISTINCT country FROM enriched WHERE happiness_score IS NULL"
 
@@ -128,7 +128,8 @@ ORDER BY mean_happiness_score DESC NULLS LAST, country
 
 DUPLICATE_ROWS_SQL = f"""
 SELECT CAST(coalesce(sum(n - 1), 0) AS BIGINT) AS duplicate_rows FROM (
-  SELECT count(*) AS n FROM (SELECT row_index, * EXCLUDE (src_file, row_index) FROM ({BRONZE_LISTINGS_SQL.replace('FROM listing_rows', ', row_index FROM listing_rows')}))
+  SELECT *, count(*) AS n
+  FROM ({BRONZE_LISTINGS_SQL.replace('FROM listing_rows', ', row_index FROM listing_rows')})
   GROUP BY ALL
 )
 """
@@ -163,8 +164,6 @@ SELECT src_file, {_DAY_TYPE} AS day_type,
 FROM g GROUP BY src_file
 """
 
-MERGED_METRICS_SQL = COUNTRY_METRICS_SQL
-
 _SPARK_TYPE_NAMES = {"DoubleType": "double", "StringType": "string", "BooleanType": "boolean",
                      "IntegerType": "int"}
 
