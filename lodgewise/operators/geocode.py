@@ -104,6 +104,8 @@ def nearest_place(points: DataFrame, places: DataFrame, lat: str = "lat", lng: s
         best = best.checkpoint(eager=True)
         answered.append(best.where(exact))
         pending = best.where(~exact | F.col("distance_deg").isNull()).select("lat", "lng")
+        if pending.isEmpty():
+            break
     out = answered[0]
     for part in answered[1:]:
         out = out.unionByName(part)

@@ -268,34 +268,38 @@ def dimension_members(dims: dict[str, DataFrame]) -> DataFrame:
 # ---- constraints ---------------------------------------------------------------------
 
 def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per declared constraint with its violation count.
+    """One row per declared constraint with its violation count, as one lazy plan.
 
     not_null: NULL cells; primary_key and unique: rows beyond the first per
-    repeated key; foreign_key: child rows whose key has no parent.
+    repeated key; foreign_key: child rows whose key has no parent.  Every
+    check is a one-row aggregate; their union runs as a single job.
     """
-    spark = next(iter(tables.values())).sparkSession
-    results: list[tuple[str, str, str, int]] = []
+    def row(table: str, kind: str, columns: str, violations) -> DataFrame:
+        return violations.select(
+            F.lit(table).alias("table_name"), F.lit(kind).alias("constraint_type"),
+            F.lit(columns).alias("columns"), F.col("v").cast("long").alias("violations"),
+        )
+
+    parts: list[DataFrame] = []
     for name, spec in GOLD_SPECS.items():
         df = tables[name]
-        aggs = [F.count_if(F.col(c).isNull()).alias(f"nn_{c}") for c in spec.required]
-        aggs.append((F.count(spec.key) - F.count_distinct(spec.key)).alias("pk"))
-        row = df.agg(*aggs).first()
         for c in spec.required:
-            results.append((name, "not_null", c, row[f"nn_{c}"]))
-        results.append((name, "primary_key", spec.key, row["pk"]))
+            parts.append(row(name, "not_null", c, df.agg(F.count_if(F.col(c).isNull()).alias("v"))))
+        parts.append(row(name, "primary_key", spec.key,
+                         df.agg((F.count(spec.key) - F.count_distinct(spec.key)).alias("v"))))
         if spec.natural_key:
-            dup = (
-                df.groupBy(*spec.natural_key).count()
-                .agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("d")).first()["d"]
-            )
-            results.append((name, "unique", ",".join(spec.natural_key), dup))
+            dup = df.groupBy(*spec.natural_key).count().agg(
+                F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("v"))
+            parts.append(row(name, "unique", ",".join(spec.natural_key), dup))
         for column, parent in spec.foreign_keys:
-            parent_spec = GOLD_SPECS[parent]
+            parent_key = GOLD_SPECS[parent].key
             orphans = (
                 df.where(F.col(column).isNotNull())
-                .join(tables[parent].select(F.col(parent_spec.key).alias(column)), column, "left_anti")
-                .count()
+                .join(tables[parent].select(F.col(parent_key).alias(column)), column, "left_anti")
+                .agg(F.count("*").alias("v"))
             )
-            results.append((name, "foreign_key", column, orphans))
-    schema = "table_name string, constraint_type string, columns string, violations bigint"
-    return spark.createDataFrame([(a, b, c, int(d)) for a, b, c, d in results], schema)
+            parts.append(row(name, "foreign_key", column, orphans))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
