@@ -124,6 +124,15 @@ def null_counts(df: DataFrame) -> DataFrame:
     return row.select(stack.alias("s")).select("s.*")
 
 
+def value_counts(df: DataFrame, column: str, name: str = "count") -> DataFrame:
+    """Frequencies of the non-null values of a column, most frequent first, ties by value."""
+    return (
+        df.where(F.col(column).isNotNull()).groupBy(column)
+        .agg(F.count("*").alias(name))
+        .orderBy(F.desc(name), column)
+    )
+
+
 def country_value_counts(geocoded: DataFrame) -> DataFrame:
     return (
         geocoded.where(F.col("country").isNotNull()).groupBy("country")

@@ -41,3 +41,12 @@ def proxy_map(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return read_input(spark, folder, "page_snapshots")
+
+
+def read_lookup_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A headered lookup CSV (cost of living, happiness) with inferred column types.
+
+    Lookup files are small and fixed, so one extra pass to infer types is cheap;
+    ``NA`` and empty fields are read as missing.
+    """
+    return spark.read.csv(path, header=True, inferSchema=True, nullValue="NA", nanValue="NaN")

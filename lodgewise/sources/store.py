@@ -32,6 +32,8 @@ def shared_root(spark: SparkSession) -> str:
         if not configured:
             configured = spark.sparkContext.getCheckpointDir()
         if configured:
+            if not spark.sparkContext.getCheckpointDir():
+                spark.sparkContext.setCheckpointDir(configured)
             return configured.rstrip("/")
         master = spark.sparkContext.master or ""
         if not master.startswith("local"):
