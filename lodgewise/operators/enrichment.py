@@ -1,8 +1,8 @@
 """Country metrics: merging the two metric files, enriching listings, backfill.
 
-The metric files are bounded lookups (one line per country), so their joins
-to listings are broadcast when Catalyst's size estimate allows it; the
-listing side is never shuffled for them.
+The metric files and proxy values are bounded lookups (a line per country
+or target), so their joins to listings broadcast them behind a row-count
+check and the listing side is never shuffled for them.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgewise.functions.columns import nan_to_null
+from lodgewise.operators.lookups import broadcast_if_bounded
 from lodgewise.schemas import METRICS
 
 
@@ -38,7 +39,7 @@ def enrich_listings(geocoded: DataFrame, metrics: DataFrame) -> DataFrame:
 
     A NULL country matches nothing.  A country with k metric rows gives k copies.
     """
-    return geocoded.join(metrics, "country", "left")
+    return geocoded.join(broadcast_if_bounded(metrics), "country", "left")
 
 
 def unmatched_countries(enriched: DataFrame, probe: str = "happiness_score") -> DataFrame:
@@ -71,7 +72,7 @@ def proxy_backfill(enriched: DataFrame, proxy_values: DataFrame,
         F.col("target").alias("_target"),
         *[F.col(m).alias(f"_fill_{m}") for m in metrics if m in proxy_values.columns],
     )
-    filled = enriched.join(vals, F.col("country") == F.col("_target"), "left")
+    filled = enriched.join(broadcast_if_bounded(vals), F.col("country") == F.col("_target"), "left")
     updates = {
         m: F.coalesce(nan_to_null(m), F.col(f"_fill_{m}")).cast("double")
         for m in metrics
@@ -103,7 +104,7 @@ def backfill_audit(proxy_map: DataFrame, before: DataFrame, after: DataFrame,
         aggs = [F.count("*").alias(f"rows{suffix}")] + [
             F.count_if(F.col(m).isNull()).alias(f"{m}{suffix}") for m in metrics
         ]
-        return df.join(targets, df["country"] == targets["target"], "left_semi").groupBy(
+        return df.join(broadcast_if_bounded(targets), df["country"] == targets["target"], "left_semi").groupBy(
             F.col("country").alias("target")).agg(*aggs)
 
     b = nulls(before, "_b")

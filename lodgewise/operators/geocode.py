@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodgewise.operators.lookups import broadcast_if_bounded
 from lodgewise.sources.store import shared_root
 
 # Cell sizes in degrees, finest first.  The last one makes a 3x3 block wider
@@ -137,7 +138,7 @@ def geocode_points(points: DataFrame, places: DataFrame, codes: DataFrame) -> Da
     """Nearest place per distinct coordinate pair, with its country name."""
     near = nearest_place(points, places)
     countries = country_name_lookup(places, codes).select("place_id", "country")
-    return near.join(countries, "place_id", "left")
+    return near.join(broadcast_if_bounded(countries), "place_id", "left")
 
 
 def attach_places(rows: DataFrame, located: DataFrame) -> DataFrame:
