@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lodgewise.functions.columns import fits_decimal, is_missing
+from lodgewise.operators.quantiles import exact_quantiles
 from lodgewise.sources.listing_files import day_type_of
 
 _NUMERIC = (T.DoubleType, T.FloatType, T.IntegerType, T.LongType, T.ShortType, T.ByteType, T.DecimalType)
@@ -59,9 +60,7 @@ def describe_all(df: DataFrame) -> DataFrame:
             v = F.when(~is_missing(f.name, f.dataType), F.col(f.name).cast("double"))
             aggs += [
                 F.count(v).alias(f"c{i}"), F.avg(v).alias(f"m{i}"), F.stddev_samp(v).alias(f"s{i}"),
-                F.min(v).alias(f"lo{i}"),
-                F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q{i}"),
-                F.max(v).alias(f"hi{i}"),
+                F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}"),
             ]
         wide = df.agg(*aggs)
         structs = []
@@ -69,7 +68,6 @@ def describe_all(df: DataFrame) -> DataFrame:
             stats = [
                 ("count", F.col(f"c{i}").cast("double")), ("mean", F.col(f"m{i}")),
                 ("std", F.when(F.col(f"c{i}") >= 2, F.col(f"s{i}"))), ("min", F.col(f"lo{i}")),
-                ("25%", F.col(f"q{i}")[0]), ("50%", F.col(f"q{i}")[1]), ("75%", F.col(f"q{i}")[2]),
                 ("max", F.col(f"hi{i}")),
             ]
             structs += [
@@ -78,6 +76,23 @@ def describe_all(df: DataFrame) -> DataFrame:
                 for name, value in stats
             ]
         parts.append(wide.select(F.explode(F.array(*structs)).alias("s")).select("s.*"))
+        # Exact quartiles of every numeric column at once, grouped by column name.
+        long_num = df.select(F.explode(F.array(*[
+            F.struct(F.lit(f.name).alias("column_name"),
+                     F.when(~is_missing(f.name, f.dataType), F.col(f.name).cast("double")).alias("v"))
+            for f in numeric
+        ])).alias("s")).select("s.column_name", "s.v")
+        quartiles = exact_quantiles(long_num, "v", [0.25, 0.5, 0.75], ["column_name"])
+        names = spark.createDataFrame([(f.name,) for f in numeric], "column_name string")
+        quartile_rows = names.join(quartiles, "column_name", "left").select(
+            "column_name",
+            F.explode(F.array(*[
+                F.struct(F.lit(label).alias("statistic"), F.col(f"q{j}").cast("double").alias("num_value"),
+                         F.lit(None).cast("string").alias("text_value"))
+                for j, label in enumerate(("25%", "50%", "75%"))
+            ])).alias("s"),
+        ).select("column_name", "s.*")
+        parts.append(quartile_rows)
     if other:
         long = df.select(F.explode(F.array(*[
             F.struct(F.lit(f.name).alias("column_name"),

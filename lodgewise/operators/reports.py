@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgewise.functions.columns import exact_mean, population_correlation, rounded_mean
+from lodgewise.operators.quantiles import exact_quantiles
 
 
 def _city_country(gold: dict[str, DataFrame]) -> DataFrame:
@@ -218,16 +219,18 @@ def room_type_share_by_country(gold: dict[str, DataFrame]) -> DataFrame:
 
 
 def price_quantiles_by_city(gold: dict[str, DataFrame]) -> DataFrame:
-    """Exact quartiles per city and day type, interpolated at (n-1)*q."""
-    f = gold["fact_listings"].select("city_key", "day_type_key", F.col("price").cast("double").alias("p"))
-    agg = f.groupBy("city_key", "day_type_key").agg(
-        F.count("*").alias("listings"),
-        F.percentile("p", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"),
-    )
+    """Exact quartiles per city and day type, interpolated at (n-1)*q.
+
+    Computed by bracketing with a quantile sketch and ranking only the rows
+    near each target, so a city holding much of the fact table never has
+    all its prices gathered into one task.
+    """
+    f = gold["fact_listings"].select("city_key", "day_type_key", "price")
+    agg = exact_quantiles(f, "price", [0.25, 0.5, 0.75], ["city_key", "day_type_key"])
     return (
         agg.join(_city_country(gold), "city_key").join(gold["dim_day_type"], "day_type_key")
-        .select("city", "country", "day_type", "listings",
-                F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p75"))
+        .select("city", "country", "day_type", F.col("n").cast("long").alias("listings"),
+                F.col("q0").alias("p25"), F.col("q1").alias("p50"), F.col("q2").alias("p75"))
     )
 
 
