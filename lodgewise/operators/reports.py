@@ -277,3 +277,37 @@ def listing_star_view(gold: dict[str, DataFrame]) -> DataFrame:
                 "is_multi_listing", "is_business_listing", "day_type", "price",
                 "person_capacity", "dist", "cost_of_living_index", "happiness_score")
     )
+
+
+# Scale factor turning a median absolute deviation into a normal standard deviation.
+MAD_TO_SIGMA = 1.4826
+
+
+def price_outliers_by_city(gold: dict[str, DataFrame], width: float = 3.0) -> DataFrame:
+    """Per city key: median price, its median absolute deviation and the listings outside
+    ``median +- width * 1.4826 * MAD``, split into low and high.
+
+    A robust band: a few extreme prices move neither the median nor the MAD.
+    Both medians are exact and computed without gathering a city's prices
+    into one task.
+    """
+    from lodgewise.operators.lookups import broadcast_if_bounded
+
+    f = gold["fact_listings"].select("city_key", F.col("price").cast("double").alias("price"))
+    med = exact_quantiles(f, "price", [0.5], ["city_key"]).select(
+        "city_key", "n", F.col("q0").alias("median_price"))
+    dev = f.join(broadcast_if_bounded(med), "city_key").withColumn(
+        "dev", F.abs(F.col("price") - F.col("median_price")))
+    mad = exact_quantiles(dev, "dev", [0.5], ["city_key"]).select("city_key", F.col("q0").alias("mad"))
+    band = med.join(mad, "city_key")
+    half = F.lit(width * MAD_TO_SIGMA) * F.col("mad")
+    counts = f.join(broadcast_if_bounded(band), "city_key").groupBy("city_key").agg(
+        F.count_if(F.col("price") < F.col("median_price") - half).alias("low_outliers"),
+        F.count_if(F.col("price") > F.col("median_price") + half).alias("high_outliers"),
+    )
+    return (
+        band.join(counts, "city_key").join(_city_country(gold), "city_key")
+        .select("city", "country", F.col("n").cast("long").alias("listings"), "median_price", "mad",
+                F.col("low_outliers").cast("long").alias("low_outliers"),
+                F.col("high_outliers").cast("long").alias("high_outliers"))
+    )

@@ -463,5 +463,6 @@ room_type_share_by_country = _report(reports.room_type_share_by_country)
 price_quantiles_by_city = _report(reports.price_quantiles_by_city)
 approx_price_quantiles_by_city = _report(reports.approx_price_quantiles_by_city)
 namesake_cities = _report(reports.namesake_cities)
+price_outliers_by_city = _report(reports.price_outliers_by_city)
 
 __all__ = [n for n in dir() if not n.startswith("_")] + ["BRONZE_SCHEMA"]

@@ -65,3 +65,13 @@ def test_quantiles_interpolate(spark):
     facts = [{"price": Decimal(p)} for p in ("1", "2", "3", "4")]
     row = reports.price_quantiles_by_city(gold_of(spark, facts)).first()
     assert (row.p25, row.p50, row.p75, row.listings) == (1.75, 2.5, 3.25, 4)
+
+
+def test_price_outliers_use_a_robust_band(spark):
+    facts = [{"price": Decimal(p)} for p in ("10", "11", "12", "13", "100")]
+    facts.append({"price": Decimal("50"), "city_key": 3})
+    rows = {r.city: r for r in reports.price_outliers_by_city(gold_of(spark, facts)).collect()}
+    roma = rows["Roma"]
+    assert (roma.listings, roma.median_price, roma.mad, roma.low_outliers, roma.high_outliers) == (5, 12.0, 1.0, 0, 1)
+    lima = rows["Lima"]
+    assert (lima.listings, lima.mad, lima.low_outliers, lima.high_outliers) == (1, 0.0, 0, 0)
