@@ -176,3 +176,16 @@ LISTING_SCHEMA_PROFILE_SQL = " UNION ALL ".join(
     for i, (name, t) in enumerate(LISTING_FIELDS)
 ) + (" UNION ALL SELECT CAST(20 AS INTEGER), 'day_type', 'string', CAST(count(*) AS BIGINT), "
      "CAST(count(*) AS BIGINT) FROM listing_rows")
+
+_KEYED_LOOKUPS = [
+    ("cost_of_living", "country"), ("happiness", "country"), ("country_codes", "alpha_2"),
+    ("places", "place_id"), ("proxy_map", "target"),
+]
+
+# A lookup row compares as a whole-row struct, so NULL equals NULL.
+LOOKUP_KEY_DUPLICATES_SQL = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, '{key}' AS key_column, CAST({key} AS VARCHAR) AS key_value, "
+    f"CAST(count(*) AS BIGINT) AS occurrences, count(DISTINCT t) > 1 AS conflicting "
+    f"FROM {table} t WHERE {key} IS NOT NULL GROUP BY {key} HAVING count(*) > 1"
+    for table, key in _KEYED_LOOKUPS
+)
