@@ -70,6 +70,21 @@ def rounded_mean(c: str | Column, digits: int = 2) -> Column:
     return F.round(exact_mean(c), digits).cast("double")
 
 
+def ratio_half_up(num: str | Column, den: str | Column, digits: int) -> Column:
+    """num / den for whole-number inputs, rounded half up to ``digits`` places, as a double.
+
+    The rounding is done in integer arithmetic, so a quotient never passes
+    through a decimal of limited scale that would round it a first time.
+    NULL when den is zero or NULL.
+    """
+    whole = T.DecimalType(38, 0)
+    n, d = col_of(num).cast(whole), col_of(den).cast(whole)
+    twice = F.abs(d) * F.lit(2)
+    scaled = F.abs(n) * F.lit(2 * 10 ** digits) + F.abs(d)
+    steps = F.try_divide(scaled - scaled % twice, F.when(twice != 0, twice))
+    return (F.signum(n) * F.signum(d) * steps / F.lit(10 ** digits)).cast("double")
+
+
 def safe_ratio(a: str | Column, b: str | Column) -> Column:
     """a / b, NULL when b is zero or NULL."""
     return F.try_divide(col_of(a), col_of(b))

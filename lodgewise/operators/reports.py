@@ -12,8 +12,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from lodgewise.functions.columns import exact_mean, population_correlation, rounded_mean
+from lodgewise.functions.columns import (
+    exact_mean, population_correlation, ratio_half_up, rounded_mean,
+)
 from lodgewise.operators.quantiles import exact_quantiles
 
 
@@ -84,8 +87,16 @@ def country_price_vs_metrics(gold: dict[str, DataFrame]) -> DataFrame:
 
 
 def price_per_guest(gold: dict[str, DataFrame]) -> DataFrame:
+    """Mean of price / capacity per city name.
+
+    Each ratio is kept to 19 decimal places (Spark's default 7 would shift
+    means that sit on a rounding boundary) before the mean is rounded.
+    """
     f = gold["fact_listings"].select("city_key", "price", "person_capacity")
-    ratio = F.try_divide(F.col("price"), F.when(F.col("person_capacity") != 0, F.col("person_capacity")))
+    ratio = F.try_divide(
+        F.col("price").cast(T.DecimalType(30, 14)),
+        F.when(F.col("person_capacity") != 0, F.col("person_capacity")),
+    )
     return (
         f.join(gold["dim_city"].select("city_key", "city"), "city_key")
         .groupBy("city")
@@ -160,15 +171,20 @@ def superhost_premium_by_city(gold: dict[str, DataFrame]) -> DataFrame:
     f = gold["fact_listings"].select("city_key", "host_key", "price").join(
         gold["dim_host"].select("host_key", "host_is_superhost"), "host_key"
     )
+    sh = F.when(F.col("host_is_superhost"), F.col("price"))
+    ot = F.when(~F.col("host_is_superhost"), F.col("price"))
     agg = f.groupBy("city_key").agg(
-        exact_mean(F.when(F.col("host_is_superhost"), F.col("price"))).alias("sh"),
-        exact_mean(F.when(~F.col("host_is_superhost"), F.col("price"))).alias("ot"),
+        (F.sum(sh) * 100).alias("sh_s"), F.count(sh).alias("sh_n"),
+        (F.sum(ot) * 100).alias("ot_s"), F.count(ot).alias("ot_n"),
     )
+    # (a/b) / (c/d) - 1 = (a*d - c*b) / (c*b) on sums in cents, rounded once.
+    sh_s, sh_n, ot_s, ot_n = (F.col(c) for c in ("sh_s", "sh_n", "ot_s", "ot_n"))
     return agg.join(_city_country(gold), "city_key").select(
         "city", "country",
-        F.round("sh", 2).cast("double").alias("avg_price_superhost"),
-        F.round("ot", 2).cast("double").alias("avg_price_other"),
-        F.round(F.try_divide("sh", "ot") - 1, 4).cast("double").alias("premium"),
+        ratio_half_up(sh_s, sh_n * 100, 2).alias("avg_price_superhost"),
+        ratio_half_up(ot_s, ot_n * 100, 2).alias("avg_price_other"),
+        F.when((sh_n > 0) & (ot_n > 0),
+               ratio_half_up(sh_s * ot_n - ot_s * sh_n, ot_s * sh_n, 4)).alias("premium"),
     )
 
 
@@ -214,7 +230,7 @@ def room_type_share_by_country(gold: dict[str, DataFrame]) -> DataFrame:
     total = F.sum("listing_count").over(Window.partitionBy("country"))
     return counts.select(
         "country", "room_type", F.col("listing_count").cast("long").alias("listing_count"),
-        F.round(F.col("listing_count") / total, 4).alias("share"),
+        ratio_half_up("listing_count", total, 4).alias("share"),
     )
 
 

@@ -189,3 +189,153 @@ LOOKUP_KEY_DUPLICATES_SQL = " UNION ALL ".join(
     f"FROM {table} t WHERE {key} IS NOT NULL GROUP BY {key} HAVING count(*) > 1"
     for table, key in _KEYED_LOOKUPS
 )
+
+
+# ---- gold reports -------------------------------------------------------------------------------
+# The fact table holds one row per silver row with a city, a country and a
+# room-type label; silver keeps the multiplicity of the metric join.  A double
+# narrows to a decimal through its shortest text form, rounded half up.
+
+def _narrow(name: str, precision: int, scale: int) -> str:
+    return f"CAST(CAST({name} AS VARCHAR) AS DECIMAL({precision},{scale}))"
+
+
+def _half_up(num: str, den: str, places: int) -> str:
+    """Integer num / den rounded half away from zero, in units of 10^-places, as a double."""
+    return (f"(sign({num}) * sign({den}) * ((2 * abs({num}) + abs({den})) // nullif(2 * abs({den}), 0))"
+            f" / {10 ** places}.0)")
+
+
+def _half_up_int(num: str, den: str) -> str:
+    """Integer num / den rounded half away from zero to a whole number."""
+    return f"(sign({num}) * sign({den}) * ((2 * abs({num}) + abs({den})) // (2 * abs({den}))))"
+
+
+def _cents(expr: str) -> str:
+    return f"CAST(({expr}) * 100 AS HUGEINT)"
+
+
+_FACT = f"""
+WITH near AS ({NEAREST_PLACE_SQL}),
+lookup AS ({COUNTRY_NAME_LOOKUP_SQL}),
+metrics AS ({COUNTRY_METRICS_SQL}),
+bronze AS ({BRONZE_LISTINGS_SQL}),
+silver AS (
+  SELECT b.*, n.place_name AS city, k.country
+  FROM bronze b
+  LEFT JOIN near n ON n.lat = b.lat AND n.lng = b.lng
+  LEFT JOIN lookup k ON k.place_id = n.place_id
+  LEFT JOIN metrics m ON m.country = k.country
+),
+fact AS (
+  SELECT city, country, room_type, room_shared, room_private, host_is_superhost,
+         coalesce(multi = 1, false) AS is_multi_listing, coalesce(biz = 1, false) AS is_business_listing,
+         day_type, {_narrow('realSum', 10, 2)} AS price, {_narrow('person_capacity', 4, 1)} AS person_capacity,
+         {_narrow('guest_satisfaction_overall', 5, 2)} AS guest_satisfaction_overall,
+         {_narrow('dist', 8, 4)} AS dist
+  FROM silver
+  WHERE city IS NOT NULL AND country IS NOT NULL AND room_type IS NOT NULL
+)
+"""
+
+PRICE_BY_CITY_DAY_TYPE_SQL = _FACT + f"""
+SELECT city, day_type, {_half_up(_cents('sum(price)'), 'count(price)', 2)} AS avg_price,
+       CAST(count(*) AS BIGINT) AS listing_count
+FROM fact GROUP BY city, day_type ORDER BY avg_price DESC, city, day_type
+"""
+
+PRICE_BY_ROOM_TYPE_SQL = _FACT + f"""
+SELECT room_type, {_half_up(_cents('sum(price)'), 'count(price)', 2)} AS avg_price,
+       CAST(count(*) AS BIGINT) AS listing_count
+FROM fact GROUP BY room_type ORDER BY avg_price DESC, room_type
+"""
+
+SUPERHOST_COMPARISON_SQL = _FACT + f"""
+SELECT host_is_superhost, {_half_up(_cents('sum(price)'), 'count(price)', 2)} AS avg_price,
+       {_half_up(_cents('sum(guest_satisfaction_overall)'), 'count(guest_satisfaction_overall)', 2)}
+         AS avg_satisfaction,
+       CAST(count(*) AS BIGINT) AS listing_count
+FROM fact GROUP BY host_is_superhost
+"""
+
+ROOM_TYPE_SHARE_BY_COUNTRY_SQL = _FACT + f"""
+SELECT country, room_type, CAST(n AS BIGINT) AS listing_count,
+       {_half_up('CAST(n AS HUGEINT) * 10000', 'CAST(sum(n) OVER (PARTITION BY country) AS HUGEINT)', 4)} AS share
+FROM (SELECT country, room_type, count(*) AS n FROM fact GROUP BY country, room_type)
+"""
+
+PRICE_BY_CITY_ROOM_DAY_SQL = _FACT + f"""
+SELECT city, country, room_type, day_type, {_half_up(_cents('sum(price)'), 'count(price)', 2)} AS avg_price,
+       CAST(count(*) AS BIGINT) AS listing_count
+FROM fact GROUP BY city, country, room_type, day_type
+"""
+
+# Two exact means compared through their common denominator: a/b - c/d = (a*d - c*b) / (b*d).
+DAY_TYPE_PRICE_GAP_BY_CITY_SQL = _FACT + f"""
+SELECT city, country, {_half_up('wd_s', 'wd_n', 2)} AS weekday_avg, {_half_up('we_s', 'we_n', 2)} AS weekend_avg,
+       {_half_up('we_s * wd_n - wd_s * we_n', 'CAST(wd_n AS HUGEINT) * we_n', 2)} AS gap
+FROM (
+  SELECT city, country,
+         {_cents("sum(CASE WHEN day_type = 'weekday' THEN price END)")} AS wd_s,
+         count(CASE WHEN day_type = 'weekday' THEN price END) AS wd_n,
+         {_cents("sum(CASE WHEN day_type = 'weekend' THEN price END)")} AS we_s,
+         count(CASE WHEN day_type = 'weekend' THEN price END) AS we_n
+  FROM fact GROUP BY city, country
+)
+"""
+
+# premium = (a/b) / (c/d) - 1 = (a*d - c*b) / (c*b), with sums in cents.
+SUPERHOST_PREMIUM_BY_CITY_SQL = _FACT + f"""
+SELECT city, country, {_half_up('sh_s', 'sh_n', 2)} AS avg_price_superhost,
+       {_half_up('ot_s', 'ot_n', 2)} AS avg_price_other,
+       {_half_up('(sh_s * ot_n - ot_s * sh_n) * 10000', 'ot_s * sh_n', 4)} AS premium
+FROM (
+  SELECT city, country,
+         {_cents("sum(CASE WHEN host_is_superhost THEN price END)")} AS sh_s,
+         count(CASE WHEN host_is_superhost THEN price END) AS sh_n,
+         {_cents("sum(CASE WHEN NOT host_is_superhost THEN price END)")} AS ot_s,
+         count(CASE WHEN NOT host_is_superhost THEN price END) AS ot_n
+  FROM fact GROUP BY city, country
+)
+"""
+
+# Each ratio in units of 10^-19, rounded half up: price / capacity = cents * 10^18 / tenths.
+PRICE_PER_GUEST_SQL = _FACT + f"""
+SELECT city, {_half_up('sum(r)', f'CAST(count(r) AS HUGEINT) * {10 ** 17}', 2)} AS avg_price_per_guest
+FROM (
+  SELECT city, CASE WHEN person_capacity <> 0 THEN
+           {_half_up_int(_cents('price') + f' * {10 ** 18}', 'CAST(person_capacity * 10 AS HUGEINT)')} END AS r
+  FROM fact
+) GROUP BY city ORDER BY avg_price_per_guest DESC NULLS LAST, city
+"""
+
+DISTANCE_PRICE_CORRELATION_SQL = _FACT + """
+SELECT city, round(CASE WHEN stddev_pop(x) * stddev_pop(y) <> 0
+                        THEN covar_pop(x, y) / (stddev_pop(x) * stddev_pop(y)) END, 3) AS dist_price_correlation
+FROM (SELECT city, country, CAST(coalesce(dist, 0) AS DOUBLE) AS x, CAST(price AS DOUBLE) AS y FROM fact)
+GROUP BY city, country ORDER BY dist_price_correlation ASC NULLS FIRST, city
+"""
+
+NAMESAKE_CITIES_SQL = _FACT.replace("fact AS (", "unused AS (") + """
+SELECT city, CAST(count(*) AS BIGINT) AS country_count, list(country ORDER BY country) AS countries
+FROM (SELECT DISTINCT city, country FROM silver WHERE city IS NOT NULL AND country IS NOT NULL)
+GROUP BY city HAVING count(*) > 1
+"""
+
+WAREHOUSE_ROW_COUNTS_SQL = _FACT + """
+SELECT
+  (SELECT CAST(count(DISTINCT country) AS BIGINT) FROM silver) AS country_count,
+  (SELECT CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT city, country FROM silver
+     WHERE city IS NOT NULL AND country IS NOT NULL)) AS city_count,
+  (SELECT CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT room_type, room_shared, room_private FROM silver
+     WHERE room_type IS NOT NULL)) AS room_type_count,
+  (SELECT CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT host_is_superhost, coalesce(multi = 1, false),
+     coalesce(biz = 1, false) FROM silver)) AS host_profile_count,
+  (SELECT CAST(count(DISTINCT day_type) AS BIGINT) FROM silver) AS day_type_count,
+  (SELECT CAST(count(*) AS BIGINT) FROM fact) AS fact_row_count
+"""
+
+RECONCILE_ROW_COUNTS_SQL = _FACT + """
+SELECT (SELECT CAST(count(*) AS BIGINT) FROM silver) AS silver_row_count,
+       (SELECT CAST(count(*) AS BIGINT) FROM fact) AS gold_row_count
+"""
