@@ -339,3 +339,52 @@ RECONCILE_ROW_COUNTS_SQL = _FACT + """
 SELECT (SELECT CAST(count(*) AS BIGINT) FROM silver) AS silver_row_count,
        (SELECT CAST(count(*) AS BIGINT) FROM fact) AS gold_row_count
 """
+
+PRICE_QUANTILES_BY_CITY_SQL = _FACT + """
+SELECT city, country, day_type, CAST(count(*) AS BIGINT) AS listings,
+       quantile_cont(CAST(price AS DOUBLE), 0.25) AS p25,
+       quantile_cont(CAST(price AS DOUBLE), 0.5) AS p50,
+       quantile_cont(CAST(price AS DOUBLE), 0.75) AS p75
+FROM fact GROUP BY city, country, day_type
+"""
+
+QUARANTINE_SQL = _FACT + """
+SELECT CASE WHEN country IS NULL THEN 'no_country' WHEN city IS NULL THEN 'no_city'
+            WHEN room_type IS NULL THEN 'no_room_type' ELSE 'no_day_type' END AS reason,
+       realSum, room_type, day_type, lat, lng, city, country
+FROM silver WHERE country IS NULL OR city IS NULL OR room_type IS NULL OR day_type IS NULL
+"""
+
+_NUMERIC_STATS = [
+    ("count", "CAST(count({c}) AS DOUBLE)"), ("mean", "avg({c})"),
+    ("std", "CASE WHEN count({c}) > 1 THEN stddev_samp({c}) END"), ("min", "CAST(min({c}) AS DOUBLE)"),
+    ("25%", "quantile_cont({c}, 0.25)"), ("50%", "quantile_cont({c}, 0.5)"),
+    ("75%", "quantile_cont({c}, 0.75)"), ("max", "CAST(max({c}) AS DOUBLE)"),
+]
+
+
+def _describe_numeric(c: str) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, '{stat}' AS statistic, CAST({expr.format(c=c)} AS DOUBLE) AS num_value, "
+        f"CAST(NULL AS VARCHAR) AS text_value FROM bronze"
+        for stat, expr in _NUMERIC_STATS
+    )
+
+
+def _describe_text(c: str) -> str:
+    counts = (f"(SELECT CAST({c} AS VARCHAR) AS v, count(*) AS n FROM bronze "
+              f"WHERE {c} IS NOT NULL GROUP BY {c})")
+    return (
+        f"SELECT '{c}', 'count', CAST(count({c}) AS DOUBLE), NULL FROM bronze UNION ALL "
+        f"SELECT '{c}', 'unique', CAST(count(DISTINCT {c}) AS DOUBLE), NULL FROM bronze UNION ALL "
+        f"SELECT '{c}', 'freq', CAST(max(n) AS DOUBLE), NULL FROM {counts} UNION ALL "
+        f"SELECT '{c}', 'top', NULL, arg_min(v, struct_pack(m := -n, v := v)) FROM {counts}"
+    )
+
+
+_BRONZE_COLUMNS = [n for n, _ in LISTING_FIELDS] + ["day_type"]
+_TEXT_COLUMNS = {n for n, t in LISTING_FIELDS if isinstance(t, (T.StringType, T.BooleanType))} | {"day_type"}
+
+DESCRIBE_LISTINGS_SQL = f"WITH bronze AS ({BRONZE_LISTINGS_SQL}) " + " UNION ALL ".join(
+    _describe_text(c) if c in _TEXT_COLUMNS else _describe_numeric(c) for c in _BRONZE_COLUMNS
+)

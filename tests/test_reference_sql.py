@@ -51,6 +51,9 @@ PAIRS = {
     "namesake_cities": sql.NAMESAKE_CITIES_SQL,
     "warehouse_row_counts": sql.WAREHOUSE_ROW_COUNTS_SQL,
     "reconcile_row_counts": sql.RECONCILE_ROW_COUNTS_SQL,
+    "price_quantiles_by_city": sql.PRICE_QUANTILES_BY_CITY_SQL,
+    "quarantine_unloadable_rows": sql.QUARANTINE_SQL,
+    "describe_listings": sql.DESCRIBE_LISTINGS_SQL,
 }
 
 
