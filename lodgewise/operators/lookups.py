@@ -10,6 +10,7 @@ to every task.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +19,17 @@ LOOKUP_ROW_LIMIT = 1_000_000
 
 
 def broadcast_if_bounded(lookup: DataFrame, max_rows: int = LOOKUP_ROW_LIMIT) -> DataFrame:
-    """The lookup with a broadcast hint when it has at most ``max_rows`` rows."""
+    """The lookup with a broadcast hint when it has at most ``max_rows`` rows.
+
+    A lookup within the bound is persisted first, so the counting job also
+    fills the cache and the join does not compute the lookup again (a lookup
+    is often an aggregate of a large input).  A lost cached block is
+    recomputed from its lineage.  One above the bound is released and left
+    to a shuffle join.
+    """
+    lookup = lookup.persist(StorageLevel.MEMORY_AND_DISK)
     rows = lookup.limit(max_rows + 1).count()
-    return F.broadcast(lookup) if rows <= max_rows else lookup
+    if rows <= max_rows:
+        return F.broadcast(lookup)
+    lookup.unpersist()
+    return lookup

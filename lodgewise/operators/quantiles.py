@@ -80,10 +80,17 @@ def exact_quantiles(df: DataFrame, value: str, probs: list[float], groups: list[
         b = F.col("br")[i]
         return (b["lo"].isNull() | (F.col("v") >= b["lo"])) & (b["hi"].isNull() | (F.col("v") <= b["hi"]))
 
-    hits = F.filter(F.array(*[F.lit(i) for i in range(k)]), lambda i: inside(i))
+    # Plain comparisons (no lambda) keep the filter inside generated code;
+    # rows outside every bracket are dropped before the explode.
+    any_inside = inside(0)
+    for i in range(1, k):
+        any_inside = any_inside | inside(i)
+    hits = F.array(*[F.when(inside(i), F.lit(i)) for i in range(k)])
     window_rows = (
         vals.join(brackets.select(*keys, "br"), keys)
+        .where(any_inside)
         .select(*keys, "v", F.explode(hits).alias("qi"))
+        .where(F.col("qi").isNotNull())
         .groupBy(*keys, "qi", "v").agg(F.count("*").alias("c"))
     )
     order = Window.partitionBy(*keys, "qi").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
