@@ -69,11 +69,18 @@ def nearest_place(points: DataFrame, places: DataFrame, lat: str = "lat", lng: s
 
     Returns ``lat, lng, place_id, place_name, cc, distance_deg``, one row per pair.
     """
-    shared_root(points.sparkSession)  # level results are checkpointed there
+    spark = points.sparkSession
+    shared_root(spark)  # level results are checkpointed there
+    # Each point meets many candidate places, so the work after the shuffle
+    # is far larger than the shuffled bytes suggest; a fixed partition count
+    # keeps adaptive execution from merging the points into a few tasks.
+    # The per-level aggregate reuses this hash partitioning on (lat, lng).
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     pts = (
         points.select(F.col(lat).alias("lat"), F.col(lng).alias("lng"))
         .where(F.col("lat").isNotNull() & F.col("lng").isNotNull()
                & ~F.isnan("lat") & ~F.isnan("lng"))
+        .repartition(parts, "lat", "lng")
         .distinct()
     )
     gaz = places.select("place_id", "name", "cc", "lat", "lng").where(
