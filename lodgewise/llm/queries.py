@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgewise.llm import fingerprints, near_duplicates, packing, personal_data, quality_rules, secrets, tokenizer
+from lodgewise.llm import (
+    fingerprints, licenses, near_duplicates, packing, personal_data, quality_rules, secrets, tokenizer, url_filter,
+)
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,6 +49,16 @@ def personal_data_findings(spark: SparkSession, folder: str) -> DataFrame:
     return _with_digests(personal_data.find_personal_data(_documents(spark, folder)), personal_data.KINDS)
 
 
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The license each document declares, if any."""
+    return licenses.find_licenses(_documents(spark, folder))
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed, by rule or by the character models."""
+    return url_filter.filter_urls(spark.read.parquet(f"{folder}/pages.parquet"))
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Repetition figures and verdict for every document."""
     return quality_rules.quality_report(_documents(spark, folder))

@@ -111,10 +111,10 @@ class Words:
     ends: np.ndarray
 
 
-def words_of(texts: Texts, lower: bool = False) -> Words:
-    """Words are runs of characters other than space, tab and the line breaks of ASCII."""
+def words_of(texts: Texts, lower: bool = False, breaks: np.ndarray = IS_SPACE) -> Words:
+    """Words are runs of bytes other than ``breaks``, by default the white space of ASCII."""
     data = LOWERED[texts.data] if lower else texts.data
-    inside = ~IS_SPACE[data]
+    inside = ~breaks[data]
     opens = inside.copy()
     opens[1:] &= ~inside[:-1]
     heads = texts.ends[:-1][texts.ends[:-1] < texts.ends[1:]]
