@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgewise.llm import (
-    fingerprints, licenses, near_duplicates, packing, personal_data, quality_rules, secrets, tokenizer, url_filter,
+    fingerprints, licenses, near_duplicates, packing, personal_data, quality_rules, repeated_passages, secrets,
+    tokenizer, url_filter,
 )
 
 
@@ -49,6 +50,13 @@ def personal_data_findings(spark: SparkSession, folder: str) -> DataFrame:
     return _with_digests(personal_data.find_personal_data(_documents(spark, folder)), personal_data.KINDS)
 
 
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats earlier text, and a digest of the rest."""
+    kept = repeated_passages.remove_repeats(_documents(spark, folder).select("doc_id", "text"))
+    return kept.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+                       "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """The license each document declares, if any."""
     return licenses.find_licenses(_documents(spark, folder))

@@ -103,6 +103,12 @@ def span_hashes(sums: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.n
     return mixed((sums[stops] - sums[starts]) * powers(_BASE_INVERSE, len(sums))[starts])
 
 
+def gram_hashes(sums: np.ndarray, size: int) -> np.ndarray:
+    """The hash of the ``size`` bytes at each place that has so many."""
+    n = max(len(sums) - size, 0)
+    return mixed((sums[size:] - sums[:n]) * powers(_BASE_INVERSE, n))
+
+
 @dataclass
 class Words:
     """Words of some texts in order: their hashes, and each text's first word."""
