@@ -231,7 +231,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     form.  Texts are judged as given, not by what is left of others.  A null
     text has an empty ``kept``.
     """
-    schema = T.StructType(docs.schema.fields).add("n_removed", "long").add("n_spans", "long").add("kept", "binary")
+    schema = T.StructType(list(docs.schema.fields)).add("n_removed", "long").add("n_spans", "long").add("kept", "binary")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in chunks(batches):
