@@ -27,7 +27,7 @@ from lodgewise.llm.text_arrays import U64, Texts, chunks, gram_hashes, mixed, pr
 
 WINDOW = 100
 ANCHOR = 32
-STRETCH_BYTES = 16 << 20
+STRETCH_BYTES = 2 << 20
 # Segments are merged in groups of whole anchors of about this size.
 MERGED_BYTES = 1 << 16
 # An anchor shared by more different segments than this is settled window by window.

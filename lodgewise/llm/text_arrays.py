@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 
 U64 = np.uint64
 _BASE = U64(0x9E3779B97F4A7C15)
@@ -38,6 +38,19 @@ class Texts:
     def __len__(self) -> int:
         return len(self.ends) - 1
 
+    def between(self, first: int, last: int) -> Texts:
+        ends = self.ends[first:last + 1]
+        return Texts(self.data[ends[0]:ends[-1]], ends - ends[0])
+
+    def stretches(self, size: int) -> Iterator[tuple[int, int]]:
+        """Runs of texts with about ``size`` bytes, at least one text each."""
+        first = 0
+        while first < len(self):
+            last = int(np.searchsorted(self.ends, self.ends[first] + size, side="right")) - 1
+            last = max(last, first + 1)
+            yield first, last
+            first = last
+
     def raw(self, i: int) -> bytes:
         return self.data[self.ends[i]:self.ends[i + 1]].tobytes()
 
@@ -61,14 +74,8 @@ def chunks(batches: Iterator[pa.RecordBatch], column: str = "text",
     """Slices of the batches with about ``size`` bytes of text each, at least one row."""
     for batch in batches:
         texts = text_column(batch.column(batch.schema.get_field_index(column)))
-        first = 0
-        while first < len(texts):
-            last = int(np.searchsorted(texts.ends, texts.ends[first] + size, side="right")) - 1
-            last = max(last, first + 1)
-            ends = texts.ends[first:last + 1]
-            yield (batch.slice(first, last - first),
-                   Texts(texts.data[ends[0]:ends[-1]], ends - ends[0]))
-            first = last
+        for first, last in texts.stretches(size):
+            yield batch.slice(first, last - first), texts.between(first, last)
 
 
 _POWERS: dict[U64, np.ndarray] = {}
