@@ -18,7 +18,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgewise.llm.text_arrays import U64, chunks, prefix_hashes, span_hashes
+from lodgewise.llm.text_arrays import U64, chunks, prefix_hashes, span_hashes, map_batches
 
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
 ROLLING_BYTES = 7
@@ -107,7 +107,7 @@ def fingerprints(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(marks, pa.string())],
                                              names=["doc_id", "fingerprint"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, fingerprint string")
+    return map_batches(docs.select("doc_id", "text"), run, "doc_id long, fingerprint string")
 
 
 EDITS_SCHEMA = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, "

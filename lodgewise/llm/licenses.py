@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from lodgewise.llm.text_arrays import U64, chunks, text_column, words_of
+from lodgewise.llm.text_arrays import U64, chunks, text_column, words_of, map_batches
 
 # Notices by which works declare common public licenses.
 NOTICES = {
@@ -117,8 +117,7 @@ def find_licenses(docs: DataFrame, notices: Mapping[str, Sequence[str]] = NOTICE
                  pa.array([list(dict.fromkeys(row[0] for row in rows)) for rows in found], pa.list_(pa.string()))],
                 names=["doc_id", "license", "coverage", "first_word", "last_word", "licenses"])
 
-    return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, license string, coverage double, first_word long, last_word long, licenses array<string>")
+    return map_batches(docs.select("doc_id", "text"), run, "doc_id long, license string, coverage double, first_word long, last_word long, licenses array<string>")
 
 
 def _covered(words: np.ndarray, ends: np.ndarray, template: np.ndarray,

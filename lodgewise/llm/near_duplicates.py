@@ -17,16 +17,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgewise.llm.components import components, saved
-from lodgewise.llm.text_arrays import CHUNK_BYTES, U64, Texts, chunks, mixed, text_column, words_of
-
-# 40 bands of 5 coordinates miss a pair of exactly 80 % similarity once in
-# about ten million; unrelated texts rarely share a band.
-BANDS = 40
-BAND_SIZE = 5
+from lodgewise.llm.text_arrays import CHUNK_BYTES, U64, Texts, chunks, mixed, text_column, words_of, map_batches
+
+# 60 bands of 7 coordinates miss a pair of exactly 80 % similarity less than once
+# in a million; texts that have only a passage in common rarely share a band.
+BANDS = 60
+BAND_SIZE = 7
+# The last byte of so many coordinates is a document's sketch.  At the required
+# similarity two sketches agree in far more places than ``SKETCH_SLACK`` below it.
+SKETCH = 256
+SKETCH_SLACK = 0.18
 SIMILAR_PERCENT = 80
 # Candidate pairs are only listed one by one while there are this many for each document.
 PAIRS_PER_DOCUMENT = 4
-HUB_ROUNDS = 6
+HUB_ROUNDS = 2
 
 _SHIFTS = np.arange(BANDS * BAND_SIZE, dtype=np.uint32)[:, None]
 _BLOCK = 2048
@@ -87,20 +91,39 @@ def band_keys(coordinates: np.ndarray) -> np.ndarray:
 
 
 def _features(docs: DataFrame, size: int) -> DataFrame:
-    """``doc_id, n_shingles, set_a, set_b, bands``: equal sets have equal ``set_a, set_b``."""
+    """``doc_id, n_shingles, set_a, set_b, bands, sketch``: equal sets have equal ``set_a, set_b``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in chunks(batches):
             sets = shingle_sets(texts, size)
             keys = np.array([(mixed(s).sum(), mixed(s ^ U64(0x5555555555555555)).sum()) for s in sets],
                             dtype=np.uint64).view(np.int64)
-            bands = [band_keys(signature(s)) if len(s) else None for s in sets]
+            signatures = [signature(s) if len(s) else None for s in sets]
+            bands = [None if s is None else band_keys(s) for s in signatures]
+            sketches = [None if s is None else s[:SKETCH].astype(np.uint8).tobytes() for s in signatures]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array(keys[:, 0]), pa.array(keys[:, 1]), pa.array(bands, pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "set_a", "set_b", "bands"])
+                 pa.array(keys[:, 0]), pa.array(keys[:, 1]), pa.array(bands, pa.list_(pa.int64())),
+                 pa.array(sketches, pa.binary())],
+                names=["doc_id", "n_shingles", "set_a", "set_b", "bands", "sketch"])
+
+    return map_batches(docs, run, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, sketch binary")
+
+
+def _promising(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Leaves out pairs whose sketches agree too little for the similarity."""
 
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            one, other = (text_column(batch.column(i)).data.reshape(-1, SKETCH) for i in (2, 3))
+            agree = (one == other).mean(axis=1) >= percent / 100 - SKETCH_SLACK
+            yield batch.select(["a", "b"]).filter(pa.array(agree))
+
+    return (
+        pairs.join(sketches.select(F.col("doc_id").alias("a"), F.col("sketch").alias("sketch_a")), "a")
+        .join(sketches.select(F.col("doc_id").alias("b"), F.col("sketch").alias("sketch_b")), "b")
+        .select("a", "b", "sketch_a", "sketch_b").mapInArrow(run, "a long, b long")
+    )
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -166,18 +189,19 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5,
                             F.col("n_shingles").alias("size"))
     shared = buckets.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").drop("n")
     buckets = saved(buckets.join(shared, "band").withColumn("component", F.col("doc")))
-    found = _linked(buckets, docs, shingle_words, percent)
+    found = _linked(buckets, firsts.select("doc_id", "sketch"), docs, shingle_words, percent)
     joined = classes.join(found, F.col("doc") == F.col("node"), "left").select(
         "set_a", "set_b", F.coalesce("component", "doc").alias("component"))
     answer = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id"))
     return (
-        features.drop("bands").join(joined, ["set_a", "set_b"], "left")
+        features.drop("bands", "sketch").join(joined, ["set_a", "set_b"], "left")
         .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), answer).alias("component_id"))
         .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
     )
 
 
-def _linked(buckets: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+def _linked(buckets: DataFrame, sketches: DataFrame, docs: DataFrame, shingle_words: int,
+            percent: int) -> DataFrame:
     """``(node, component)`` of the documents in ``buckets`` that have links."""
     links = None
     for turn in range(HUB_ROUNDS + 1):
@@ -201,7 +225,7 @@ def _linked(buckets: DataFrame, docs: DataFrame, shingle_words: int, percent: in
                         F.col("size").alias("size_a"), F.col("size_b")), percent)
         else:
             pairs = _hub_pairs(mixed_buckets, turn, percent)
-        new = saved(_verified(pairs, docs, shingle_words, percent))
+        new = saved(_verified(saved(_promising(pairs, sketches, percent)), docs, shingle_words, percent))
         links = new if links is None else links.unionByName(new)
         found = components(links)
         if listed:

@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from lodgewise.llm.text_arrays import chunks
+from lodgewise.llm.text_arrays import chunks, map_batches
 
 KINDS = ("email", "ip", "card", "phone")
 HIDDEN = "hidden_"
@@ -181,5 +181,4 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, spans_type)],
                                              names=["doc_id", "spans"])
 
-    return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, spans array<struct<kind:string,start:int,end:int>>")
+    return map_batches(docs.select("doc_id", "text"), run, "doc_id long, spans array<struct<kind:string,start:int,end:int>>")

@@ -15,7 +15,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from lodgewise.llm.text_arrays import IS_SPACE, Texts, chunks, count_in, words_of
+from lodgewise.llm.text_arrays import IS_SPACE, Texts, chunks, count_in, words_of, map_batches
 
 MIN_WORDS = 50
 WINDOW_WORDS = 3
@@ -148,7 +148,7 @@ def quality_report(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *map(pa.array, found.values())], names=["doc_id", *found])
 
-    return docs.select("doc_id", "text").mapInArrow(run, RULES_SCHEMA)
+    return map_batches(docs.select("doc_id", "text"), run, RULES_SCHEMA)
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
@@ -158,4 +158,4 @@ def keep_good(docs: DataFrame) -> DataFrame:
         for batch, texts in chunks(batches):
             yield batch.filter(pa.array(measure(texts)["kept"]))
 
-    return docs.mapInArrow(run, docs.schema)
+    return map_batches(docs, run, docs.schema)

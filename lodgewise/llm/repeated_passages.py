@@ -23,7 +23,7 @@ from pyspark.sql.window import Window
 
 from lodgewise.llm.components import saved
 from lodgewise.llm.suffix_merge import equal_windows
-from lodgewise.llm.text_arrays import U64, Texts, chunks, gram_hashes, mixed, prefix_hashes, span_hashes, text_column
+from lodgewise.llm.text_arrays import U64, Texts, chunks, gram_hashes, mixed, prefix_hashes, span_hashes, text_column, map_batches
 
 WINDOW = 100
 ANCHOR = 32
@@ -108,7 +108,7 @@ def _segments_of(docs: DataFrame) -> DataFrame:
                 arrays = [*map(pa.array, columns), pa.array(np.full(len(columns[0]), settled))]
                 yield pa.RecordBatch.from_arrays(arrays, names=[c.split()[0] for c in SEGMENTS.split(", ")])
 
-    return docs.where("doc_id is not null").mapInArrow(run, SEGMENTS)
+    return map_batches(docs.where("doc_id is not null"), run, SEGMENTS)
 
 
 def _settled(rows: DataFrame) -> DataFrame:

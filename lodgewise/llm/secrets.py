@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgewise.llm.text_arrays import chunks
+from lodgewise.llm.text_arrays import chunks, map_batches
 
 KINDS = ("assign", "access", "hex", "literal")
 SPANS = "array<struct<kind:string,start:int,end:int>>"
@@ -106,7 +106,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, _ARROW_SPANS)],
                                              names=["doc_id", "spans"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id long, spans {SPANS}")
+    return map_batches(docs.select("doc_id", "text"), run, f"doc_id long, spans {SPANS}")
 
 
 _ARROW_SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
@@ -141,4 +141,4 @@ def mask_secrets(docs: DataFrame) -> DataFrame:
             clean = [text and mask(text, secret_spans(text)) for text in texts.to_pylist()]
             yield batch.set_column(place, batch.schema.field(place), pa.array(clean, texts.type))
 
-    return docs.mapInArrow(run, docs.schema)
+    return map_batches(docs, run, docs.schema)

@@ -8,14 +8,17 @@ so the cost for each document stays small and memory follows the chunk size
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 CHUNK_BYTES = 2 << 20
+_ROWS_SETTING, _SPARK_ROWS, TEXT_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch", "10000", "1000"
 
 U64 = np.uint64
 _BASE = U64(0x9E3779B97F4A7C15)
@@ -28,6 +31,18 @@ LOWERED = np.arange(256, dtype=np.uint8)
 LOWERED[ord("A"):ord("Z") + 1] += 32
 
 
+def map_batches(rows: DataFrame, run: Callable, schema: str | T.StructType) -> DataFrame:
+    """``rows.mapInArrow`` with batches that suit long texts.
+
+    Spark's default of 10,000 rows a batch can mean gigabytes of text, so a
+    session that has not chosen otherwise gets 1,000.
+    """
+    conf = rows.sparkSession.conf
+    if conf.get(_ROWS_SETTING) == _SPARK_ROWS:
+        conf.set(_ROWS_SETTING, TEXT_ROWS)
+    return rows.mapInArrow(run, schema)
+
+
 @dataclass
 class Texts:
     """Some texts laid end to end: text ``i`` is ``data[ends[i]:ends[i + 1]]``."""
