@@ -156,4 +156,6 @@ def best_threshold(steps) -> float:
     tries = np.unique(steps["step"])
     right = [sum((side["count"] * ((side["step"] >= t) == bool(accepted))).sum() / side["count"].sum()
                  for accepted, side in enumerate(sides)) for t in tries]
-    return float((tries[int(np.argmax(right))] - 0.5) / SCORE_STEPS)
+    best = int(np.argmax(right))
+    # Halfway to the next lower score, as far from either side as the examples allow.
+    return float((tries[best] + tries[max(best - 1, 0)]) / 2 / SCORE_STEPS)
