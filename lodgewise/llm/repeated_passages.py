@@ -263,4 +263,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     A character that a cut divides goes as a whole.  Null texts stay null.
     """
     rest = F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "")
-    return remove_repeats(docs).withColumn("text", F.when(F.col("text").isNotNull(), rest)).select(*docs.columns)
+    # Other columns go under numbered names, which can't clash with what is added.
+    names = {name: name if name in ("doc_id", "text") else f"_{i}" for i, name in enumerate(docs.columns)}
+    cut = remove_repeats(docs.withColumnsRenamed(names)).withColumn("text", F.when(F.col("text").isNotNull(), rest))
+    return cut.select(*(F.col(new).alias(old) for old, new in names.items()))
