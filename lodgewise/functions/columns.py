@@ -51,10 +51,6 @@ def flag_is_one(c: str | Column) -> Column:
     return col_of(c).eqNullSafe(F.lit(1))
 
 
-def round_half_up(c: str | Column, digits: int) -> Column:
-    return F.round(col_of(c), digits)
-
-
 def exact_mean(c: str | Column) -> Column:
     """Sum divided by count, kept in decimal when the input is decimal.
 
@@ -85,11 +81,6 @@ def ratio_half_up(num: str | Column, den: str | Column, digits: int) -> Column:
     return (F.signum(n) * F.signum(d) * steps / F.lit(10 ** digits)).cast("double")
 
 
-def safe_ratio(a: str | Column, b: str | Column) -> Column:
-    """a / b, NULL when b is zero or NULL."""
-    return F.try_divide(col_of(a), col_of(b))
-
-
 def extract_number(c: str | Column) -> Column:
     """First number in the text as a double, NULL when there is none."""
     c = col_of(c)

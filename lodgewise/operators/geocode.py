@@ -13,8 +13,8 @@ the smallest ``place_id``, with no distance limit.  It runs as a grid join:
   when its row count is within a checked bound, else shuffled on the cell.
 * A point's best candidate is exact when its distance is at most ``s``:
   any place outside the block lies more than ``s`` away.  Points without
-  such a candidate move on to a coarser grid; the last level's block spans
-  the whole globe, so every point is answered exactly.
+  such a candidate move on to a coarser grid, as often as it takes, so a
+  point however far out is answered exactly.
 """
 
 from __future__ import annotations
@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 from lodgewise.operators.lookups import broadcast_if_bounded
 from lodgewise.sources.store import shared_root
 
-# Cell sizes in degrees, finest first.  The last one makes a 3x3 block wider
-# than the whole coordinate range, so that level always finds the nearest place.
-GRID_LEVELS = (0.05, 0.4, 3.2, 25.6, 400.0)
+# The finest cell size in degrees, and how much coarser each next grid is.
+FINEST_CELL = 0.05
+COARSENING = 8
 
 # Largest replicated gazetteer (rows) that is broadcast to every task.
 BROADCAST_ROW_LIMIT = 2_000_000
@@ -63,8 +63,7 @@ def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(df) if rows <= BROADCAST_ROW_LIMIT else df
 
 
-def nearest_place(points: DataFrame, places: DataFrame, lat: str = "lat", lng: str = "lng",
-                  levels: tuple[float, ...] = GRID_LEVELS) -> DataFrame:
+def nearest_place(points: DataFrame, places: DataFrame, lat: str = "lat", lng: str = "lng") -> DataFrame:
     """Nearest place for every distinct, non-null, non-NaN coordinate pair.
 
     Returns ``lat, lng, place_id, place_name, cc, distance_deg``, one row per pair.
@@ -74,14 +73,15 @@ def nearest_place(points: DataFrame, places: DataFrame, lat: str = "lat", lng: s
     # Each point meets many candidate places, so the work after the shuffle
     # is far larger than the shuffled bytes suggest; a fixed partition count
     # keeps adaptive execution from merging the points into a few tasks.
-    # The per-level aggregate reuses this hash partitioning on (lat, lng).
+    # Repeated pairs are gone before this shuffle, and the per-level aggregate
+    # reuses its hash partitioning on (lat, lng).
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     pts = (
         points.select(F.col(lat).alias("lat"), F.col(lng).alias("lng"))
         .where(F.col("lat").isNotNull() & F.col("lng").isNotNull()
                & ~F.isnan("lat") & ~F.isnan("lng"))
-        .repartition(parts, "lat", "lng")
         .distinct()
+        .repartition(parts, "lat", "lng")
     )
     gaz = places.select("place_id", "name", "cc", "lat", "lng").where(
         F.col("lat").isNotNull() & F.col("lng").isNotNull()
@@ -89,9 +89,8 @@ def nearest_place(points: DataFrame, places: DataFrame, lat: str = "lat", lng: s
     place_rows = gaz.count()  # the gazetteer is a bounded lookup; its size gates the broadcast
 
     answered: list[DataFrame] = []
-    pending = pts
-    for level, size in enumerate(levels):
-        last = level == len(levels) - 1
+    pending, size = pts, FINEST_CELL
+    while True:
         cand = _maybe_broadcast(_replicated_places(gaz, size), 9 * place_rows)
         probe = pending.withColumns({"ci": _cell(F.col("lat"), size), "cj": _cell(F.col("lng"), size)})
         joined = probe.join(cand, ["ci", "cj"], "left").withColumn(
@@ -103,9 +102,8 @@ def nearest_place(points: DataFrame, places: DataFrame, lat: str = "lat", lng: s
                 F.col("name").alias("place_name"), F.col("cc"),
             )).alias("m")
         ).select("lat", "lng", "m.*")
-        if last:
-            answered.append(best)
-            break
+        if not place_rows:
+            return best.select("lat", "lng", "place_id", "place_name", "cc", "distance_deg")
         exact = F.col("distance_deg").isNotNull() & (F.col("distance_deg") <= F.lit(size))
         # The level's result is used twice (answered rows and the rest), so it
         # is materialised once in the shared checkpoint folder.
@@ -114,6 +112,7 @@ def nearest_place(points: DataFrame, places: DataFrame, lat: str = "lat", lng: s
         pending = best.where(~exact | F.col("distance_deg").isNull()).select("lat", "lng")
         if pending.isEmpty():
             break
+        size *= COARSENING
     out = answered[0]
     for part in answered[1:]:
         out = out.unionByName(part)

@@ -10,6 +10,8 @@ bad batch writes nothing.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -271,35 +273,34 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per declared constraint with its violation count, as one lazy plan.
 
     not_null: NULL cells; primary_key and unique: rows beyond the first per
-    repeated key; foreign_key: child rows whose key has no parent.  Every
-    check is a one-row aggregate; their union runs as a single job.
+    repeated key; foreign_key: child rows whose key has no parent.  A table is
+    read once for its columns and once for its foreign keys.
     """
-    def row(table: str, kind: str, columns: str, violations) -> DataFrame:
-        return violations.select(
-            F.lit(table).alias("table_name"), F.lit(kind).alias("constraint_type"),
-            F.lit(columns).alias("columns"), F.col("v").cast("long").alias("violations"),
-        )
-
     parts: list[DataFrame] = []
     for name, spec in GOLD_SPECS.items():
         df = tables[name]
-        for c in spec.required:
-            parts.append(row(name, "not_null", c, df.agg(F.count_if(F.col(c).isNull()).alias("v"))))
-        parts.append(row(name, "primary_key", spec.key,
-                         df.agg((F.count(spec.key) - F.count_distinct(spec.key)).alias("v"))))
+        found = {("not_null", c): F.count_if(F.col(c).isNull()) for c in spec.required}
+        found["primary_key", spec.key] = F.count(spec.key) - F.count_distinct(spec.key)
+        parts.append(_violation_rows(name, df, found))
         if spec.natural_key:
-            dup = df.groupBy(*spec.natural_key).count().agg(
-                F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("v"))
-            parts.append(row(name, "unique", ",".join(spec.natural_key), dup))
-        for column, parent in spec.foreign_keys:
-            parent_key = GOLD_SPECS[parent].key
-            orphans = (
-                df.where(F.col(column).isNotNull())
-                .join(tables[parent].select(F.col(parent_key).alias(column)), column, "left_anti")
-                .agg(F.count("*").alias("v"))
-            )
-            parts.append(row(name, "foreign_key", column, orphans))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+            repeats = F.coalesce(F.sum(F.col("count") - 1), F.lit(0))
+            parts.append(_violation_rows(name, df.groupBy(*spec.natural_key).count(),
+                                         {("unique", ",".join(spec.natural_key)): repeats}))
+        if spec.foreign_keys:
+            children, orphans = df.select(*(column for column, _ in spec.foreign_keys)), {}
+            for column, parent in spec.foreign_keys:
+                known = tables[parent].select(F.col(GOLD_SPECS[parent].key).alias(f"parent_{column}")).distinct()
+                children = children.join(known, F.col(column) == F.col(f"parent_{column}"), "left")
+                orphans["foreign_key", column] = F.count_if(
+                    F.col(column).isNotNull() & F.col(f"parent_{column}").isNull())
+            parts.append(_violation_rows(name, children, orphans))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _violation_rows(table: str, df: DataFrame, counts: dict[tuple[str, str], Column]) -> DataFrame:
+    """All counts of one table taken in one pass, then one row for each."""
+    taken = df.agg(*(count.cast("long").alias(f"v{i}") for i, count in enumerate(counts.values())))
+    return taken.select(F.inline(F.array(*(
+        F.struct(F.lit(table).alias("table_name"), F.lit(kind).alias("constraint_type"),
+                 F.lit(columns).alias("columns"), F.col(f"v{i}").alias("violations"))
+        for i, (kind, columns) in enumerate(counts)))))

@@ -1,9 +1,9 @@
 """One landing folder's warehouse: staged tables, silver and gold, built on demand.
 
 A ``ListingProject`` ties an input folder (the raw tables) to a workspace
-folder in shared storage.  Stages are written tables; each carries a marker
-table holding one row once the stage is complete, so a later job reuses a
-finished stage and a rebuilt upstream stage invalidates what depends on it.
+folder in shared storage.  Stages are written tables.  A finished stage carries
+a marker with the fingerprint of the input files it was built from, so a later
+job reuses it only while those files are the same.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ import hashlib
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lodgewise.operators import warehouse as wh
 from lodgewise.plans import silver as sv
@@ -22,14 +23,7 @@ from lodgewise.sources.store import TableStore, shared_root
 _LOCKS: dict[str, threading.RLock] = {}
 _LOCKS_GUARD = threading.Lock()
 
-# Downstream stages invalidated when a stage is rebuilt.
-_DEPENDENTS = {
-    "located": ["silver", "gold"],
-    "page_rows": ["silver", "gold"],
-    "bronze": [],
-    "silver": ["gold"],
-    "gold": [],
-}
+INPUT_TABLES = ("listing_rows", "places", "country_codes", "cost_of_living", "happiness", "proxy_map", "page_snapshots")
 
 
 def _lock(key: str) -> threading.RLock:
@@ -47,6 +41,7 @@ class ListingProject:
         self.store = TableStore(spark, workspace)
         self.gold_store = self.store.child("gold")
         self.lock = _lock(self.store.root)
+        self.inputs_mark = self._fingerprint()
 
     # ---- inputs ------------------------------------------------------------------
     def listing_rows(self) -> DataFrame:
@@ -61,41 +56,42 @@ class ListingProject:
         )
 
     # ---- stage markers -------------------------------------------------------------
+    def _fingerprint(self) -> str:
+        """Changes when any input file is added, removed or replaced; no content is read."""
+        files = self.spark.read.format("binaryFile").load([f"{self.folder}/{t}.parquet" for t in INPUT_TABLES])
+        one = F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)")
+        return str(tuple(files.agg(F.count("*"), F.sum(one)).first()))
+
     def _done(self, stage: str) -> bool:
         name = f"_markers/{stage}"
-        return self.store.exists(name) and bool(self.store.read(name).take(1))
+        if not self.store.exists(name):
+            return False
+        marker = self.store.read(name)
+        return "inputs" in marker.columns and [r.inputs for r in marker.take(1)] == [self.inputs_mark]
 
     def _mark(self, stage: str, done: bool) -> None:
-        df = self.spark.range(1 if done else 0).selectExpr("cast(id as int) as done")
-        self.store.write(df.coalesce(1), f"_markers/{stage}")
+        rows = [(self.inputs_mark,)] if done else []
+        self.store.write(self.spark.createDataFrame(rows, "inputs string").coalesce(1), f"_markers/{stage}")
 
-    def _invalidate_after(self, stage: str) -> None:
-        for dep in _DEPENDENTS[stage]:
-            self._mark(dep, False)
+    def _build(self, stage: str, table: str, rows: DataFrame) -> DataFrame:
+        """Writes a stage's table; it counts as finished only once that is complete."""
+        self._mark(stage, False)
+        out = self.store.write(rows, table)
+        self._mark(stage, True)
+        return out
 
     # ---- stages --------------------------------------------------------------------
     def build_bronze(self) -> DataFrame:
         """Stack the listing files by column name, tag day types, write bronze."""
         with self.lock:
             bronze = sv.bronze_from_rows(self.listing_rows())
-            out = self.store.write(bronze.select(*BRONZE_SCHEMA.names), "bronze/listings")
-            self._mark("bronze", True)
-            return out
-
-    def bronze(self) -> DataFrame:
-        with self.lock:
-            if not self._done("bronze"):
-                return self.build_bronze()
-            return self.store.read("bronze/listings")
+            return self._build("bronze", "bronze/listings", bronze.select(*BRONZE_SCHEMA.names))
 
     def build_located(self) -> DataFrame:
         """Nearest place and country of every distinct listing coordinate pair."""
         with self.lock:
             rows = sv.bronze_from_rows(self.listing_rows())
-            out = self.store.write(sv.located_points(rows, self.lookups()), "stage/located")
-            self._mark("located", True)
-            self._invalidate_after("located")
-            return out
+            return self._build("located", "stage/located", sv.located_points(rows, self.lookups()))
 
     def located(self) -> DataFrame:
         with self.lock:
@@ -107,10 +103,7 @@ class ListingProject:
         from lodgewise.operators.html_tables import html_table_rows
 
         with self.lock:
-            out = self.store.write(html_table_rows(self.lookups().pages), "stage/page_rows")
-            self._mark("page_rows", True)
-            self._invalidate_after("page_rows")
-            return out
+            return self._build("page_rows", "stage/page_rows", html_table_rows(self.lookups().pages))
 
     def page_rows(self) -> DataFrame:
         with self.lock:
@@ -149,10 +142,7 @@ class ListingProject:
                 self.build_page_rows()
             bronze = sv.bronze_from_rows(self.listing_rows())
             silver = sv.silver_master(bronze, located, lookups, self.proxy_values())
-            out = self.store.write(silver, "silver/master_dataset")
-            self._mark("silver", True)
-            self._invalidate_after("silver")
-            return out
+            return self._build("silver", "silver/master_dataset", silver)
 
     def silver(self) -> DataFrame:
         with self.lock:
@@ -166,7 +156,10 @@ class ListingProject:
         return {spec.name: store.read(spec.name) for spec in GOLD_TABLES}
 
     def build_gold(self, silver: DataFrame | None = None, store: TableStore | None = None) -> dict[str, DataFrame]:
-        """Reset the six gold tables, then validate and load each from silver."""
+        """Reset the six gold tables, load each from silver and check all constraints.
+
+        Tables that break a constraint fail the build and are never read later.
+        """
         with self.lock:
             own = store is None
             store = store or self.gold_store
@@ -176,6 +169,7 @@ class ListingProject:
             reset_warehouse(store)
             gold = load_warehouse(silver, store)
             if own:
+                require_valid(gold)
                 self._mark("gold", True)
             return gold
 
@@ -186,6 +180,12 @@ class ListingProject:
             return self.gold_tables()
 
 
+def require_valid(gold: dict[str, DataFrame]) -> None:
+    bad = wh.constraint_violations(gold).where("violations > 0").collect()
+    if bad:
+        raise wh.LoadValidationError(f"gold constraints violated: {[r.asDict() for r in bad]}")
+
+
 def reset_warehouse(store: TableStore) -> None:
     """Replace all six gold tables with empty tables of their declared schemas."""
     for spec in GOLD_TABLES:

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgewise.operators import enrichment, geocode, html_tables, page_metrics
+from lodgewise.operators import enrichment, geocode, page_metrics
 from lodgewise.schemas import METRICS, SILVER_COLUMNS, SILVER_METRIC_NAMES
 from lodgewise.sources.listing_files import stack_listing_rows
 
@@ -49,15 +49,6 @@ class PageExtracts:
     wellbeing: DataFrame
 
 
-def page_extracts(pages: DataFrame) -> PageExtracts:
-    rows = html_tables.html_table_rows(pages)
-    return PageExtracts(
-        rows=rows,
-        cost=page_metrics.extract_cost_metrics(rows),
-        wellbeing=page_metrics.extract_wellbeing_metrics(rows),
-    )
-
-
 def proxy_values(lookups: Lookups, extracts: PageExtracts) -> DataFrame:
     proxies = enrichment.distinct_proxy_map(lookups.proxy_map)
     return page_metrics.proxy_metric_values(proxies, lookups.pages, extracts.cost, extracts.wellbeing)

@@ -23,7 +23,7 @@ def test_grid_join_equals_brute_force(spark):
     # Duplicate coordinates with a larger id: the tie goes to the smaller id.
     places.append((1000, "Twin", "AA", places[5][3], places[5][4]))
     points = [(rng.uniform(25, 65), rng.uniform(-15, 35)) for _ in range(800)]
-    points += [(places[5][3], places[5][4]), (-80.0, 170.0), (None, 1.0), (float("nan"), 2.0)]
+    points += [(places[5][3], places[5][4]), (-80.0, 170.0), (900.0, 10.0), (41902.0, 12.5), (None, 1.0), (float("nan"), 2.0)]
     points += points[:50]  # repeated coordinates
     pdf = spark.createDataFrame(places, "place_id long, name string, cc string, lat double, lng double")
     qdf = spark.createDataFrame(points, "lat double, lng double")

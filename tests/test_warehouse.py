@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from lodgewise.operators import reports
 from lodgewise.operators import warehouse as wh
 from lodgewise.plans.project import load_warehouse, reset_warehouse
-from lodgewise.schemas import SILVER_SCHEMA
+from lodgewise.schemas import GOLD_SPECS, GOLD_TABLES, SILVER_SCHEMA
 from lodgewise.sources.store import TableStore
 
 
@@ -15,9 +15,9 @@ def silver_row(**overrides):
         person_capacity=2.0, host_is_superhost=True, multi=1, biz=0, cleanliness_rating=9.0,
         guest_satisfaction_overall=90.0, bedrooms=1, dist=1.0, metro_dist=0.5, attr_index=100.0,
         attr_index_norm=10.0, rest_index=200.0, rest_index_norm=20.0, lng=12.5, lat=41.9,
-        day_type="weekday", city="Roma", country="Italy", Cost_of_Living_Index=65.1,
-        Rent_Index=20.5, Groceries_Index=60.0, Restaurant_Price_Index=55.0,
-        happiness_score=6.0, gdp_per_capita=1.3,
+        day_type="weekday", city="Roma", country="Italy", Cost_of_Living_Index=71.4,
+        Rent_Index=33.2, Groceries_Index=48.9, Restaurant_Price_Index=39.6,
+        happiness_score=7.2, gdp_per_capita=0.8,
     ))
     base.update(overrides)
     return tuple(base[f.name] for f in SILVER_SCHEMA.fields)
@@ -85,3 +85,25 @@ def test_quarantine_reasons(spark, scratch):
     gold = load_warehouse(s, fresh_store(spark, scratch))
     reasons = sorted(r.reason for r in wh.quarantine_reasons(s, gold).collect())
     assert reasons == ["no_city", "no_country", "no_room_type"]
+
+
+def test_constraint_counts_on_bad_tables(spark, scratch):
+    store = fresh_store(spark, scratch)
+    load_warehouse(silver(spark, [silver_row(), silver_row(day_type="weekend")]), store)
+    gold = {spec.name: store.read(spec.name) for spec in GOLD_TABLES}
+    assert not wh.constraint_violations(gold).where("violations > 0").count()
+    fact = gold["fact_listings"]
+    key = GOLD_SPECS["fact_listings"].key
+    child = GOLD_SPECS["fact_listings"].foreign_keys[0][0]
+    orphan = fact.limit(1).withColumn(child, F.lit(999).cast(fact.schema[child].dataType))
+    gold["fact_listings"] = fact.unionByName(orphan)
+    days = gold["dim_day_type"]
+    label = GOLD_SPECS["dim_day_type"].natural_key[0]
+    gold["dim_day_type"] = days.unionByName(days.where(f"{label} = 'weekend'")).unionByName(
+        days.limit(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in days.schema)))
+    bad = {(r.table_name, r.constraint_type, r["columns"]): r.violations
+           for r in wh.constraint_violations(gold).where("violations > 0").collect()}
+    assert bad["fact_listings", "primary_key", key] == 1
+    assert bad["fact_listings", "foreign_key", child] == 1
+    assert bad["dim_day_type", "unique", label] == 1
+    assert bad["dim_day_type", "not_null", label] == 1
