@@ -260,10 +260,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 def without_repeats(docs: DataFrame) -> DataFrame:
     """The documents, all of them, with repeated spans cut out of ``text``.
 
-    A character that a cut divides goes as a whole.  Null texts stay null.
+    A character that a cut divides goes as a whole.  Texts without repeats,
+    null ones too, stay as they are.
     """
     rest = F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "")
     # Other columns go under numbered names, which can't clash with what is added.
     names = {name: name if name in ("doc_id", "text") else f"_{i}" for i, name in enumerate(docs.columns)}
-    cut = remove_repeats(docs.withColumnsRenamed(names)).withColumn("text", F.when(F.col("text").isNotNull(), rest))
+    cut = remove_repeats(docs.withColumnsRenamed(names)).withColumn(
+        "text", F.when(F.col("n_removed") > 0, rest).otherwise(F.col("text")))
     return cut.select(*(F.col(new).alias(old) for old, new in names.items()))
