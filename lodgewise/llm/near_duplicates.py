@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from lodgewise.llm.components import components, saved
 from lodgewise.llm.text_arrays import CHUNK_BYTES, U64, Texts, chunks, mixed, text_column, words_of, map_batches
@@ -32,8 +33,8 @@ SIMILAR_PERCENT = 80
 PAIRS_PER_DOCUMENT = 4
 HUB_ROUNDS = 2
 
-_SHIFTS = np.arange(BANDS * BAND_SIZE, dtype=np.uint32)[:, None]
-_BLOCK = 2048
+_SHIFTS = np.arange(BANDS * BAND_SIZE, dtype=np.uint32)
+_BLOCK = 128
 
 
 def shingle_sets(texts: Texts, size: int) -> list[np.ndarray]:
@@ -61,23 +62,21 @@ def shingle_sets(texts: Texts, size: int) -> list[np.ndarray]:
     return sets
 
 
-def _second_permutation(x: np.ndarray) -> np.ndarray:
-    """A one-to-one scrambling of 32-bit values, in place."""
-    x ^= x >> 16
-    x *= np.uint32(0x7FEB352D)
-    x ^= x >> 15
-    x *= np.uint32(0x846CA68B)
-    x ^= x >> 16
-    return x
-
-
 def signature(shingles: np.ndarray) -> np.ndarray:
     """The circulant MinHash signature of a set of shingle hashes that is not empty."""
-    scattered = (shingles >> U64(32)).astype(np.uint32)
+    scattered = (shingles >> U64(32)).astype(np.uint32)[:, None]
     least = np.full(len(_SHIFTS), 0xFFFFFFFF, dtype=np.uint32)
+    placed, spare = np.empty((2, min(_BLOCK, len(scattered)), len(_SHIFTS)), dtype=np.uint32)
     for i in range(0, len(scattered), _BLOCK):
-        placed = _second_permutation(scattered[i:i + _BLOCK] + _SHIFTS)
-        np.minimum(least, placed.min(axis=1), out=least)
+        part = scattered[i:i + _BLOCK]
+        x, y = placed[:len(part)], spare[:len(part)]
+        np.add(part, _SHIFTS, out=x)
+        # The second permutation: a one-to-one scrambling of 32-bit values.
+        for shift, factor in ((16, 0x7FEB352D), (15, 0x846CA68B), (16, 1)):
+            np.right_shift(x, shift, out=y)
+            np.bitwise_xor(x, y, out=x)
+            np.multiply(x, np.uint32(factor), out=x)
+        np.minimum(least, x.min(axis=0), out=least)
     return least
 
 
@@ -163,6 +162,42 @@ def _possible(pairs: DataFrame, percent: int) -> DataFrame:
     return pairs.where(fits).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def _rare_pairs(members: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Every pair of different components among ``members(doc, component)`` that may be linked.
+
+    All shingles are put in one order, those that few members hold first.  Two
+    similar sets then share one of the first shingles of each, so members that
+    only have common passages in common are never paired.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in chunks(batches):
+            for doc, component, shingles in zip(batch.column(0), batch.column(2), shingle_sets(texts, size)):
+                n = len(shingles)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.repeat(doc, n), pa.repeat(component, n), pa.repeat(pa.scalar(n, pa.int64()), n),
+                     pa.array(shingles.view(np.int64))], names=["doc", "component", "size", "shingle"])
+
+    texts = (docs.join(members.distinct(), docs["doc_id"] == members["doc"]).dropDuplicates(["doc_id"])
+             .select("doc", "text", "component"))
+    shingles = saved(texts.mapInArrow(run, "doc long, component long, size long, shingle long"))
+    holders = shingles.groupBy("shingle").agg(F.count("*").alias("holders"))
+    place = F.row_number().over(Window.partitionBy("doc").orderBy("holders", "shingle"))
+    # From the first shingle they share on, similar sets x and y must have room for all they
+    # share: p / (1 + p) of both sizes, so p of the larger set and 2p / (1 + p) of the smaller.
+    room = F.col("size") - F.col("place") + 1
+    first = saved(
+        shingles.join(holders, "shingle").withColumn("place", place).withColumn("room", room)
+        .where((F.col("room") * 100 >= F.col("size") * percent) & (F.col("holders") > 1))
+        .select("shingle", "doc", "component", "size", "room"))
+    larger = first.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("doc", "component", "size", "room")))
+    return _possible(
+        first.where(F.col("room") * (100 + percent) >= F.col("size") * (2 * percent)).join(larger, "shingle")
+        .where((F.struct("size", "doc") < F.struct("size_b", "doc_b")) & (F.col("component") != F.col("component_b"))
+               & (F.least("room", "room_b") * (100 + percent) >= (F.col("size") + F.col("size_b")) * percent))
+        .select(F.col("doc").alias("a"), F.col("doc_b").alias("b"), F.col("size").alias("size_a"), "size_b"), percent)
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5,
                           percent: int = SIMILAR_PERCENT) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every document.
@@ -178,7 +213,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5,
     Equal sets are folded into one first.  Candidates in a bucket are compared
     with one of them, the hub, and only documents of a bucket that are still
     in different components need more comparisons, so a large group of copies
-    costs one comparison for each copy and not one for each pair.
+    costs one comparison for each copy and not one for each pair.  Where many
+    stay apart, only those that share a rare shingle are compared further.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     features = saved(_features(docs, shingle_words))
@@ -216,8 +252,10 @@ def _linked(buckets: DataFrame, sketches: DataFrame, docs: DataFrame, shingle_wo
             ).agg(F.sum("pairs"), F.sum("n")).first()
             if not n:
                 break
-            listed = open_pairs <= PAIRS_PER_DOCUMENT * n or turn == HUB_ROUNDS
-        if listed:
+            listed = open_pairs <= PAIRS_PER_DOCUMENT * n
+        if not listed and turn == HUB_ROUNDS:
+            pairs, listed = _rare_pairs(mixed_buckets.select("doc", "component"), docs, shingle_words, percent), True
+        elif listed:
             other = mixed_buckets.select("band", *(F.col(c).alias(f"{c}_b") for c in ("doc", "size", "component")))
             pairs = _possible(
                 mixed_buckets.join(other, "band").where("doc < doc_b and component <> component_b")
