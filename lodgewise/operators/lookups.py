@@ -28,8 +28,7 @@ def broadcast_if_bounded(lookup: DataFrame, max_rows: int = LOOKUP_ROW_LIMIT) ->
     to a shuffle join.
     """
     lookup = lookup.persist(StorageLevel.MEMORY_AND_DISK)
-    rows = lookup.limit(max_rows + 1).count()
-    if rows <= max_rows:
+    if lookup.count() <= max_rows:
         return F.broadcast(lookup)
     lookup.unpersist()
     return lookup
