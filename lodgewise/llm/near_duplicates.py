@@ -20,10 +20,10 @@ from pyspark.sql.window import Window
 from lodgewise.llm.components import components, saved
 from lodgewise.llm.text_arrays import CHUNK_BYTES, U64, Texts, chunks, mixed, text_column, words_of, map_batches
 
-# 60 bands of 7 coordinates miss a pair of exactly 80 % similarity less than once
+# 47 bands of 6 coordinates miss a pair of exactly 80 % similarity less than once
 # in a million; texts that have only a passage in common rarely share a band.
-BANDS = 60
-BAND_SIZE = 7
+BANDS = 47
+BAND_SIZE = 6
 # The last byte of so many coordinates is a document's sketch.  At the required
 # similarity two sketches agree in far more places than ``SKETCH_SLACK`` below it.
 SKETCH = 256
@@ -32,6 +32,8 @@ SIMILAR_PERCENT = 80
 # Candidate pairs are only listed one by one while there are this many for each document.
 PAIRS_PER_DOCUMENT = 4
 HUB_ROUNDS = 2
+# Up to so many ids are sent to the texts, so that only the texts they name are shuffled.
+BROADCAST_IDS = 1_000_000
 
 _SHIFTS = np.arange(BANDS * BAND_SIZE, dtype=np.uint32)
 _BLOCK = 128
@@ -72,12 +74,12 @@ def signature(shingles: np.ndarray) -> np.ndarray:
         x, y = placed[:len(part)], spare[:len(part)]
         np.add(part, _SHIFTS, out=x)
         # The second permutation: a one-to-one scrambling of 32-bit values.
-        for shift, factor in ((16, 0x7FEB352D), (15, 0x846CA68B), (16, 1)):
+        for shift, factor in ((16, 0x7FEB352D), (15, 0x846CA68B)):
             np.right_shift(x, shift, out=y)
             np.bitwise_xor(x, y, out=x)
             np.multiply(x, np.uint32(factor), out=x)
         np.minimum(least, x.min(axis=0), out=least)
-    return least
+    return least ^ (least >> np.uint32(16))
 
 
 def band_keys(coordinates: np.ndarray) -> np.ndarray:
@@ -125,6 +127,14 @@ def _promising(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame
     )
 
 
+def _texts(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``doc_id, text`` of at least the documents in ``ids``, a saved table's column."""
+    ids = ids.toDF("doc_id").distinct()
+    if ids.count() <= BROADCAST_IDS:
+        docs = docs.join(F.broadcast(ids), "doc_id", "left_semi")
+    return docs.select("doc_id", "text")
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose full shingle sets are at least ``percent`` similar."""
 
@@ -137,7 +147,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
                 alike.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
-    texts = docs.select("doc_id", "text")
+    texts = _texts(docs, pairs.select(F.explode(F.array("a", "b"))))
     return (
         pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
         .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
@@ -178,8 +188,9 @@ def _rare_pairs(members: DataFrame, docs: DataFrame, size: int, percent: int) ->
                     [pa.repeat(doc, n), pa.repeat(component, n), pa.repeat(pa.scalar(n, pa.int64()), n),
                      pa.array(shingles.view(np.int64))], names=["doc", "component", "size", "shingle"])
 
-    texts = (docs.join(members.distinct(), docs["doc_id"] == members["doc"]).dropDuplicates(["doc_id"])
-             .select("doc", "text", "component"))
+    texts = (_texts(docs, members.select("doc")).dropDuplicates(["doc_id"])
+             .join(members.distinct().withColumnRenamed("doc", "doc_id"), "doc_id")
+             .select(F.col("doc_id").alias("doc"), "text", "component"))
     shingles = saved(texts.mapInArrow(run, "doc long, component long, size long, shingle long"))
     holders = shingles.groupBy("shingle").agg(F.count("*").alias("holders"))
     place = F.row_number().over(Window.partitionBy("doc").orderBy("holders", "shingle"))
