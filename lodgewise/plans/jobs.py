@@ -170,23 +170,26 @@ def upsert_latest_metrics(store: TableStore, name: str, incoming: DataFrame) ->
     """Merge ``incoming`` history rows into the keyed table ``name`` and return it.
 
     Plain Parquet has no MERGE, so each merge writes a new version of the
-    table beside the old one and then points a one-row version table at it.
+    table beside the old one and then adds its number to a version table.
+    The greatest number listed there is the live version, so a merge stopped
+    at any point leaves the one before it in force.
     """
     spark = incoming.sparkSession
     schema = "country_key string, metric string, value double, fetched_at timestamp, page_id bigint"
-    version_table = f"{name}_version"
-    if store.exists(version_table) and store.read(version_table).take(1):
-        version = store.read(version_table).first()["version"]
-        current = store.read(f"{name}/v{version}")
-    else:
-        version = 0
-        current = spark.createDataFrame([], schema)
+    version = live_version(store, name)
+    current = store.read(f"{name}/v{version}") if version else spark.createDataFrame([], schema)
     merged = page_metrics.merge_latest(current, incoming)
     out = store.write(merged, f"{name}/v{version + 1}")
-    store.write(spark.createDataFrame([(version + 1,)], "version int").coalesce(1), version_table)
+    store.write(spark.createDataFrame([(version + 1,)], "version int").coalesce(1), f"{name}_version", "append")
     return out
 
 
+def live_version(store: TableStore, name: str) -> int:
+    """The number of the last finished merge into ``name``; 0 before the first."""
+    versions = f"{name}_version"
+    return (store.read(versions).agg(F.max("version")).first()[0] or 0) if store.exists(versions) else 0
+
+
 def page_extraction_coverage(spark: SparkSession, folder: str) -> DataFrame:
     rows = html_table_rows(spark, folder)
     return page_metrics.page_extraction_coverage(

@@ -11,7 +11,7 @@ file, columns matched by name); day type is tagged from the landed path.
   ``foreachBatch`` and write them under the batch id, overwriting any
   earlier attempt of the same batch, so a replayed batch is harmless.  A
   file always lies within a single micro-batch, so per-file audits are
-  complete; the city aggregate is summed over batch partials when read.
+  complete; the city prices are summed over the batches after each run.
 * ``page_metric_stream`` merges each batch's extracted metric values into
   the current-value table; the merge keeps the newest value per key, so
   late pages and replays leave it unchanged.
@@ -44,7 +44,7 @@ def _listing_source(spark: SparkSession, landing: str, max_files: int | None) ->
     reader = spark.readStream.schema(LANDED_SCHEMA).format("parquet")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.load(landing).withColumn("landed_path", F.col("_metadata.file_path"))
+    return reader.load(landing)
 
 
 def _run(writer, trigger_once: bool = True) -> None:
@@ -58,8 +58,8 @@ def ingest_stream(spark: SparkSession, landing: str, bronze_path: str, checkpoin
                   max_files: int | None = None) -> None:
     """Take every not yet ingested file in ``landing`` into the bronze table, then stop."""
     rows = _listing_source(spark, landing, max_files)
-    bronze = align_listing_columns(rows, ["landed_path"]).withColumn(
-        "day_type", day_type_of("landed_path")
+    bronze = align_listing_columns(rows, ["src_file"]).withColumn(
+        "day_type", day_type_of("src_file")
     ).select(*BRONZE_SCHEMA.names)
     _run(bronze.writeStream.format("parquet").option("path", bronze_path)
          .option("checkpointLocation", checkpoint).outputMode("append"))
@@ -69,8 +69,7 @@ def quality_stream(spark: SparkSession, landing: str, store: TableStore, checkpo
                    max_files: int | None = None) -> None:
     """Per-file quality audit of newly landed files, one folder per micro-batch."""
     def audit(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.drop("landed_path")
-        store.write(profiling.listing_quality_by_file(rows), f"batches/batch_id={batch_id}")
+        store.write(profiling.listing_quality_by_file(batch), f"batches/batch_id={batch_id}")
 
     rows = _listing_source(spark, landing, max_files)
     _run(rows.writeStream.foreachBatch(audit).option("checkpointLocation", checkpoint))
@@ -82,10 +81,13 @@ def read_quality(store: TableStore) -> DataFrame:
 
 def city_price_stream(spark: SparkSession, landing: str, places: DataFrame, codes: DataFrame,
                       store: TableStore, checkpoint: str, max_files: int | None = None) -> None:
-    """Geocode newly landed rows and keep per-batch partial aggregates per city and day type."""
+    """Geocode newly landed rows and bring the average prices per city and day type up to date.
+
+    Each batch leaves its partial aggregates; the result table is their sum,
+    written anew at the end, so a run that was stopped is made up for by the next.
+    """
     def partials(batch: DataFrame, batch_id: int) -> None:
-        rows = align_listing_columns(batch, ["landed_path"]).withColumn(
-            "day_type", day_type_of("landed_path"))
+        rows = align_listing_columns(batch, ["src_file"]).withColumn("day_type", day_type_of("src_file"))
         located = geocode.geocode_points(rows, places, codes)
         geo = geocode.attach_places(rows, located).where(F.col("city").isNotNull())
         part = geo.groupBy("city", "country", "day_type").agg(
@@ -96,14 +98,16 @@ def city_price_stream(spark: SparkSession, landing: str, places: DataFrame, code
 
     rows = _listing_source(spark, landing, max_files)
     _run(rows.writeStream.foreachBatch(partials).option("checkpointLocation", checkpoint))
+    if store.exists("partials"):
+        store.write(store.read("partials").groupBy("city", "country", "day_type").agg(
+            F.sum("listing_rows").cast("long").alias("listing_rows"),
+            F.try_divide(F.sum("price_sum"), F.sum("price_n")).alias("avg_price"),
+        ), "city_prices")
 
 
 def read_city_prices(store: TableStore) -> DataFrame:
-    """The running result: partial aggregates of all batches summed per group."""
-    return store.read("partials").groupBy("city", "country", "day_type").agg(
-        F.sum("listing_rows").cast("long").alias("listing_rows"),
-        F.try_divide(F.sum("price_sum"), F.sum("price_n")).alias("avg_price"),
-    )
+    """The running result over all batches so far."""
+    return store.read("city_prices")
 
 
 def page_metric_stream(spark: SparkSession, landing: str, store: TableStore, checkpoint: str,
@@ -125,5 +129,6 @@ def page_metric_stream(spark: SparkSession, landing: str, store: TableStore, che
 
 
 def read_current_metrics(store: TableStore) -> DataFrame:
-    version = store.read("country_metrics_version").first()["version"]
-    return store.read(f"country_metrics/v{version}")
+    from lodgewise.plans.jobs import live_version
+
+    return store.read(f"country_metrics/v{live_version(store, 'country_metrics')}")

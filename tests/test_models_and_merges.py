@@ -2,10 +2,13 @@ import datetime as dt
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from lodgewise.operators.page_metrics import latest_values, merge_latest
+from lodgewise.plans.jobs import live_version, upsert_latest_metrics
 from lodgewise.plans.models import HEDONIC_TERMS, fit_hedonic, location_clusters
+from lodgewise.sources.store import TableStore
 
 HISTORY = "country_key string, metric string, value double, fetched_at timestamp, page_id long"
 
@@ -32,6 +35,28 @@ def test_merge_latest_ignores_order_and_replays(spark):
         assert got == expected
 
 
+def test_a_stopped_merge_loses_nothing(spark, scratch, monkeypatch):
+    store, when = TableStore(spark, scratch), dt.datetime(2024, 1, 1)
+    first, second, third = (
+        spark.createDataFrame([(name, "rent_index", 1.0, when, i)], HISTORY) for i, name in enumerate("abc"))
+    upsert_latest_metrics(store, "metrics", first)
+    write = store.write
+
+    def stops_before_the_version(df, name, *rest):
+        if name == "metrics_version":
+            raise KeyboardInterrupt
+        return write(df, name, *rest)
+
+    monkeypatch.setattr(store, "write", stops_before_the_version)
+    with pytest.raises(KeyboardInterrupt):
+        upsert_latest_metrics(store, "metrics", second)
+    assert live_version(store, "metrics") == 1
+    monkeypatch.undo()
+    upsert_latest_metrics(store, "metrics", second)
+    found = upsert_latest_metrics(store, "metrics", third)
+    assert sorted(r.country_key for r in found.collect()) == ["a", "b", "c"]
+
+
 def test_hedonic_fit_matches_least_squares(spark):
     rng = np.random.default_rng(3)
     n = 400
@@ -56,7 +81,7 @@ def test_clusters_cover_every_row_and_split_blobs(spark):
         pts += [("A", "X", cx + rng.uniform(-0.01, 0.01), cy + rng.uniform(-0.01, 0.01), price) for _ in range(60)]
     pts += [("B", "Y", 1.0, 1.0, 50.0)] * 3
     df = spark.createDataFrame(pts, "city string, country string, lat double, lng double, price double")
-    out = location_clusters(df, k=2, iterations=5).collect()
+    out = location_clusters(df, k=2).collect()
     a = sorted((round(r.center_lat, 1), r.listing_rows, round(r.mean_price)) for r in out if r.city == "A")
     assert a == [(10.0, 60, 100), (10.5, 60, 300)]
     assert [(r.listing_rows, r.mean_price) for r in out if r.city == "B"] == [(3, 50.0)]
