@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -87,8 +89,11 @@ def secret_spans(text: str) -> list[tuple[str, int, int]]:
         spans += [("access", *m.span()) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
     if assigns:
+        # A literal is left out only where one span of the other kinds covers it whole.
+        known = sorted((start, end) for _, start, end in spans)
+        starts, reach = [start for start, _ in known], [0, *accumulate((end for _, end in known), max)]
         spans += [("literal", start, end) for start, end in assigned_literals(text)
-                  if not any(a < end and start < b for _, a, b in spans)]
+                  if reach[bisect_right(starts, start)] < end]
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
