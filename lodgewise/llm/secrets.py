@@ -29,10 +29,16 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 
-# One assignment: a name, an operator and a value of literals or names joined by plus signs.
+# One assignment: a name, perhaps its type, an operator and a value of literals or names joined by plus signs.
 _TERM = r"""(?:"(?:[^"\\\n]|\\.)*+"|'(?:[^'\\\n]|\\.)*+'|[^\s"',;(){}\[\]+]++)"""
+_INNER = r"""[\w.,:|&*?'" \t-]*+"""
+_TYPE = (r"""(?:&(?:'\w++[ \t]++)?+(?:mut[ \t]++)?+)?+(?:[\w.:]++|"[\w.]++"|'[\w.]++')"""
+         rf"(?:<{_INNER}(?:<{_INNER}>{_INNER})*+>|\[{_INNER}(?:\[{_INNER}\]{_INNER})*+\])*+[?!*]*+")
+# After a colon, or before the equals sign as in Go and Basic.  ``name: abc=`` has a value, not a type.
+_TYPED = (rf"(?:[ \t]*+:[ \t]*+{_TYPE}(?:[ \t]*+\|[ \t]*+{_TYPE})*+(?=[ \t]++=[ \t]|[ \t]*+=[\"'])"
+          r"|[ \t]++(?:As[ \t]++)?+(?:[Ss]tring|\[\]byte)(?=[ \t]*+=[^=>]))?+")
 ASSIGNMENT = re.compile(
-    r"""(?<![\w.$-])([A-Za-z_$][\w.$-]*+)["']?[ \t]*+(?::=|=>|[:=])[ \t]*+(""" + _TERM
+    r"""(?<![\w.$-])([A-Za-z_$][\w.$-]*+)["']?""" + _TYPED + r"""[ \t]*+(?::=|=>|[:=])[ \t]*+(""" + _TERM
     + r"""(?:[ \t]*+\+[ \t]*+""" + _TERM + r")*+)", re.A)
 TERM = re.compile(_TERM)
 _NAME_PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
@@ -41,7 +47,9 @@ NAME_WEIGHTS = {
     "password": 3, "passwd": 3, "pwd": 3, "passphrase": 3, "secret": 3, "credential": 3, "credentials": 3,
     "token": 2, "auth": 1, "private": 1, "access": 1, "api": 1, "signing": 1, "encryption": 1, "key": 1, "pass": 2,
 }
-_PLACEHOLDER = re.compile(r"^(?:\$|<|\{|%)|^(?:changeme|example|placeholder|redacted|none|null|true|false)$|^(.)\1*$", re.I)
+_PLACEHOLDER = re.compile(r"^(?:\$|<|\{|%)|^(?:changeme|example|placeholder|redacted|none|null|true|false)$", re.I)
+# As many characters as tell a placeholder from a longer value.
+_HEAD = 12
 MIN_SCORE = 4.0
 
 
@@ -49,33 +57,74 @@ def _name_score(name: str) -> int:
     return sum(NAME_WEIGHTS.get(part.lower(), 0) for part in _NAME_PARTS.findall(name))
 
 
-def _literal_score(value: str) -> float:
-    """Between 0 and 3: the bits of entropy in a character, less for short literals."""
-    if len(value) < 6 or " " in value or _PLACEHOLDER.search(value):
+class _Value:
+    """A literal, or several values joined; names share the values that they were given."""
+
+    def __init__(self, span: tuple[int, int] | None, parts: tuple[_Value, ...] = ()):
+        self.span, self.parts = span, parts
+        self.head, self.counts = "", None
+        self.found = False
+
+    def read(self, text: str) -> None:
+        """Sets ``head``, the first characters, and ``counts``, how often each character occurs."""
+        waiting = [self]
+        while waiting:
+            value = waiting[-1]
+            unread = [part for part in value.parts if part.counts is None]
+            if value.counts is None and not unread:
+                if value.span:
+                    value.head, value.counts = text[slice(*value.span)][:_HEAD], Counter(text[slice(*value.span)])
+                else:
+                    value.counts = Counter()
+                    for part in value.parts:
+                        value.head = (value.head + part.head)[:_HEAD]
+                        value.counts.update(part.counts)
+            if unread:
+                waiting += unread
+            else:
+                waiting.pop()
+
+    def take(self) -> Iterator[tuple[int, int]]:
+        """The spans of its literals, each given out once."""
+        waiting = [self]
+        while waiting:
+            value = waiting.pop()
+            if not value.found:
+                value.found = True
+                waiting += value.parts
+                if value.span:
+                    yield value.span
+
+
+def _value_score(value: _Value) -> float:
+    """Between 0 and 3: the bits of entropy in a character, less for values without digits."""
+    counts = value.counts
+    size = sum(counts.values())
+    if size < 6 or " " in counts or len({c.lower() for c in counts}) == 1 or _PLACEHOLDER.search(value.head):
         return -10.0
-    bits = -sum(n / len(value) * math.log2(n / len(value)) for n in Counter(value).values())
-    return min(3.0, bits) - (0 if re.search(r"[0-9]", value) else 1)
+    shares = [n / size for n in counts.values()]
+    bits = -sum(share * math.log2(share) for share in shares if share)
+    return min(3.0, bits) - (0 if any(digit in counts for digit in "0123456789") else 1)
 
 
 def assigned_literals(text: str) -> list[tuple[int, int]]:
     """Spans of literals that reach a sensitive name, directly or through other names."""
-    known: dict[str, list[tuple[int, int]]] = {}
+    known: dict[str, _Value] = {}
     found = set()
     for match in ASSIGNMENT.finditer(text):
-        literals: list[tuple[int, int]] = []
+        parts = []
         for term in TERM.finditer(text, match.start(2), match.end(2)):
             if term[0][0] in "\"'":
-                literals.append((term.start() + 1, term.end() - 1))
-            elif term[0] in known:
-                literals += known[term[0]]
+                parts.append(_Value((term.start() + 1, term.end() - 1)))
             else:
-                literals.append(term.span())
-        literals = list(dict.fromkeys(literals))[:64]
-        known[match[1]] = literals
+                parts.append(known.get(term[0]) or _Value(term.span()))
+        parts = tuple(dict.fromkeys(parts))
+        value = known[match[1]] = parts[0] if len(parts) == 1 else _Value(None, parts)
         sensitive = _name_score(match[1])
-        value = "".join(text[start:end] for start, end in literals)
-        if sensitive >= 2 and sensitive + _literal_score(value) >= MIN_SCORE:
-            found.update(literals)
+        if sensitive >= 2:
+            value.read(text)
+            if sensitive + _value_score(value) >= MIN_SCORE:
+                found.update(value.take())
     return sorted(found)
 
 
