@@ -80,11 +80,23 @@ _DIGIT = "|".join(SPELLED_DIGITS)
 _DIGIT_RUN = re.compile(rf"\b(?:plus[ -]+)?(?:{_DIGIT})(?:[ ,-]+(?:{_DIGIT}|dot))" r"{6,}\b", re.I)
 _AT = r"(?: *[\[({<] *(?:at|@) *[\])}>] *| +at +)"
 _DOT = r"(?: *[\[({<] *(?:dot|\.) *[\])}>] *| +dot +)"
-_ADDRESS = re.compile(rf"[\w.%+-]{{1,64}}(?:{_DOT}[\w%+-]{{1,64}}){{0,3}}(?:{_AT}|@)[\w-]{{1,63}}"
-                      rf"(?:(?:{_DOT}|\.)[\w-]{{1,63}})+", re.I)
-_ANY_DOT = re.compile(r"dot|\.", re.I)
-# Written-out addresses count only if they end in one of these.
-TOP_DOMAINS = frozenset("com org net edu gov info biz io ai dev app co me de fr es it nl pl uk eu us ca ch at be".split())
+_SIGN = re.compile(r" *[\[({<] *(?:at|@) *[\])}>] *| +at(?= )|@", re.I)
+_NAME = re.compile(rf"[\w.%+-]{{1,64}}(?:{_DOT}[\w%+-]{{1,64}}){{0,3}}\Z", re.I)
+_SITE = re.compile(rf" *[\w-]{{1,63}}(?:(?:{_DOT}|\.)[\w-]{{1,63}})+", re.I)
+_LAST_LABEL = re.compile(r"[^\W_](?:[\w-]*[^\W_])?\Z")
+# An "at" without brackets is mostly a plain word, so what follows must end in a known top-level domain.
+TOP_DOMAINS = frozenset(
+    "com org net edu gov mil int info biz name pro mobi jobs asia cat tel coop aero museum travel io ai dev app xyz "
+    "online site shop store tech blog cloud email "
+    "ac ad ae af ag ai al am ao aq ar as at au aw ax az ba bb bd be bf bg bh bi bj bm bn bo br bs bt bw by bz ca cc cd "
+    "cf cg ch ci ck cl cm cn co cr cu cv cw cx cy cz de dj dk dm do dz ec ee eg er es et eu fi fj fk fm fo fr ga gd ge "
+    "gf gg gh gi gl gm gn gp gq gr gs gt gu gw gy hk hm hn hr ht hu id ie il im in io iq ir is it je jm jo jp ke kg kh "
+    "ki km kn kp kr kw ky kz la lb lc li lk lr ls lt lu lv ly ma mc md me mg mh mk ml mm mn mo mp mq mr ms mt mu mv mw "
+    "mx my mz na nc ne nf ng ni nl no np nr nu nz om pa pe pf pg ph pk pl pm pn pr ps pt pw py qa re ro rs ru rw sa sb "
+    "sc sd se sg sh si sk sl sm sn so sr ss st su sv sx sy sz tc td tf tg th tj tk tl tm tn to tr tt tv tw tz ua ug uk "
+    "us uy uz va vc ve vg vi vn vu wf ws ye yt za zm zw".split())
+# After a plain point these end file names more often ("look at main.py").
+_FILE_ENDINGS = frozenset("cc md mm mk ml pm ps py rs sh so".split())
 _ODD = re.compile("[" + "".join(LOOK_ALIKES) + "！-～‐-―​-‍⁠﻿]")
 _RULES = re.compile(rf"(?P<digit>\b(?:{_DIGIT})\b[ ,-]*)|(?P<plus>\bplus\b[ -]*)|(?P<at>{_AT})|(?P<dot>{_DOT}|[ ,-]*\bdot\b[ ,-]*)"
                     r"|(?P<one>.)", re.I | re.S)
@@ -125,7 +137,7 @@ def _disguised(text: str) -> list[tuple[int, int]]:
     if "three" in lowered or "seven" in lowered or "one" in lowered or "five" in lowered:
         found += [m.span() for m in _DIGIT_RUN.finditer(text)]
     if "dot" in lowered or "(at" in lowered or "[at" in lowered or "{at" in lowered or "<at" in lowered:
-        found += [m.span() for m in _near(text, re.compile(r"\bat\b|@", re.I))]
+        found += _addresses(text)
     if not text.isascii():
         found += [(max(0, m.start() - 64), min(len(text), m.end() + 64)) for m in _ODD.finditer(text)]
     merged: list[tuple[int, int]] = []
@@ -137,17 +149,21 @@ def _disguised(text: str) -> list[tuple[int, int]]:
     return merged
 
 
-def _near(text: str, sign: re.Pattern) -> Iterator[re.Match]:
-    """Disguised addresses around each "at", looked for in a short stretch only."""
-    free = 0
-    for match in sign.finditer(text):
-        if not _ANY_DOT.search(text, match.end(), match.end() + 80):
+def _addresses(text: str) -> Iterator[tuple[int, int]]:
+    """Disguised addresses, read outwards from each "at" or at sign."""
+    for sign in _SIGN.finditer(text):
+        site = _SITE.match(text, sign.end())
+        name = site and _NAME.search(text, max(0, sign.start() - 200), sign.start())
+        if not name:
             continue
-        found = _ADDRESS.search(text, max(free, match.start() - 200), min(len(text), match.end() + 300))
-        if (found and found.start() <= match.start() < found.end()
-                and re.split(r"\W+", found[0])[-1].lower() in TOP_DOMAINS):
-            free = found.end()
-            yield found
+        ending = _LAST_LABEL.search(site[0])
+        ending = ending[0].lower() if ending else ""
+        if sign[0].strip().lower() != "at" or re.search(r"[\[({<]", site[0]):
+            known = len(ending) > 1 and not ending.isdecimal()
+        else:
+            known = ending in TOP_DOMAINS and (" dot " in site[0].lower() or ending not in _FILE_ENDINGS)
+        if known:
+            yield name.start(), site.end()
 
 
 def personal_spans(text: str) -> list[tuple[str, int, int]]:
