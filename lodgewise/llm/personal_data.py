@@ -132,12 +132,8 @@ def rewritten(text: str, start: int, end: int) -> tuple[str, list[int], list[int
 
 def _disguised(text: str) -> list[tuple[int, int]]:
     """Stretches that may hold disguised data, merged where they touch."""
-    found = []
-    lowered = text.lower()
-    if "three" in lowered or "seven" in lowered or "one" in lowered or "five" in lowered:
-        found += [m.span() for m in _DIGIT_RUN.finditer(text)]
-    if "dot" in lowered or "(at" in lowered or "[at" in lowered or "{at" in lowered or "<at" in lowered:
-        found += _addresses(text)
+    found = [m.span() for m in _DIGIT_RUN.finditer(text)]
+    found += _addresses(text)
     if not text.isascii():
         found += [(max(0, m.start() - 64), min(len(text), m.end() + 64)) for m in _ODD.finditer(text)]
     merged: list[tuple[int, int]] = []
