@@ -94,8 +94,9 @@ def find_licenses(docs: DataFrame, notices: Mapping[str, Sequence[str]] = NOTICE
     more.  Documents without any, null and empty ones included, have nulls and
     an empty list.  Other columns are ignored.
 
-    Texts are read in overlapping stretches twice as long as the notice, and
-    only stretches with enough of its words are aligned.
+    A stretch twice as long as the notice is read from each of its words in a
+    text, so a notice with as many words added is found wherever it stands.
+    Only stretches with enough words of the notice are aligned.
     """
     names = [name for name, texts in notices.items() for _ in texts]
     column = text_column(pa.array([text for texts in notices.values() for text in texts], pa.string()))
@@ -129,16 +130,23 @@ def _covered(words: np.ndarray, ends: np.ndarray, template: np.ndarray,
     # A small table by the low bits of the hash passes all template words and few others.
     table = np.zeros(1 << 16, dtype=bool)
     table[(template & U64(0xFFFF)).astype(np.int64)] = True
-    sums = np.concatenate([[0], np.cumsum(table[(words & U64(0xFFFF)).astype(np.int64)])])
-    starts = np.arange(0, len(words), size)
-    stops = np.minimum(starts + 2 * size, len(words))
+    places = np.flatnonzero(table[(words & U64(0xFFFF)).astype(np.int64)])
+    places = places[np.isin(words[places], template)]
+    text_of = np.searchsorted(ends, places, side="right") - 1
+    stops = np.minimum(places + 2 * size, ends[text_of + 1])
+    enough = np.searchsorted(places, stops) - np.arange(len(places)) >= min_coverage * size
+    wanted, order = Counter(template.tolist()), template.tolist()
     best: dict[int, tuple[float, int, int]] = {}
-    for start, stop in zip(*(x[sums[stops] - sums[starts] >= min_coverage * size] for x in (starts, stops))):
-        first_text, last_text = np.searchsorted(ends, [start, stop - 1], side="right") - 1
-        for text in range(first_text, last_text + 1):
-            a, b = max(start, ends[text]), min(stop, ends[text + 1])
-            pairs = aligned(words[a:b].tolist(), template.tolist())
-            coverage = len(pairs) / size
-            if coverage >= min_coverage and coverage > best.get(text, (0.0,))[0]:
-                best[text] = (coverage, int(a - ends[text]) + pairs[0][0], int(a - ends[text]) + pairs[-1][0])
+    for text, start, stop in zip(*(x[enough].tolist() for x in (text_of, places, stops))):
+        least = best.get(text, (0.0,))[0]
+        stretch = words[start:stop].tolist()
+        # No alignment can match more words than the two have in common.
+        common = (Counter(stretch) & wanted).total() / size
+        if common < min_coverage or common <= least:
+            continue
+        pairs = aligned(stretch, order)
+        coverage = len(pairs) / size
+        if coverage >= min_coverage and coverage > least:
+            first = start - int(ends[text])
+            best[text] = (coverage, first + pairs[0][0], first + pairs[-1][0])
     yield from best.items()
