@@ -36,7 +36,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def batch_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The place of every document, or piece of one, in the training batches."""
-    return packing.pack(docs)
+    return packing.pack_tokens(docs)
 
 
 STAGES = [

@@ -13,6 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from lodgewise.llm import tokenizer
+from lodgewise.llm.components import saved
+
 WINDOW_TOKENS = 2048
 BUCKETS = 16
 BATCH_TOKENS = 65_536
@@ -94,3 +97,13 @@ def pack(docs: DataFrame, length: Column | None = None, window: int = WINDOW_TOK
     return dealt.withColumn("batch", batch).select(
         "doc_id", "piece", "first_token", "n_tokens", "bucket_tokens",
         F.when(F.col("bucket_tokens").isNotNull(), F.col("lane")).alias("lane"), "batch")
+
+
+def pack_tokens(docs: DataFrame, rank_path: str | None = None) -> DataFrame:
+    """``pack`` by the tokens that the tokenizer makes of each text.
+
+    ``rank_path`` is the tokenizer's rank file, by default the usual one.  The
+    counts are saved, so every text is encoded once.
+    """
+    counted = saved(tokenizer.count_tokens(docs, rank_path or tokenizer.default_ranks()))
+    return pack(counted, F.col("n_tokens"))

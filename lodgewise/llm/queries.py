@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,11 +71,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
-    """Digests of every document's token ids and of the text they decode to.
-
-    The rank file is looked for in the folder that ``TOKENIZER_DIR`` names.
-    """
-    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    """Digests of every document's token ids and of the text they decode to."""
+    ranks = tokenizer.default_ranks()
     decoded = tokenizer.decode(tokenizer.encode(_documents(spark, folder), ranks), ranks)
     return decoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
@@ -87,4 +82,4 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def training_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in the training batches."""
-    return packing.pack(_documents(spark, folder))
+    return packing.pack_tokens(_documents(spark, folder))
