@@ -16,8 +16,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from lodgewise.llm.text_arrays import U64, Texts, chunks, prefix_hashes, span_hashes
+from lodgewise.llm.components import saved
+from lodgewise.llm.text_arrays import chunks, map_batches
 
 
 @dataclass(frozen=True)
@@ -41,8 +43,10 @@ RULES = (
     Rule("com", "/de/", "block"),
 )
 LONGEST_CONTEXT = 5
-# Counts live in a table of fixed size, so the models stay small however many URLs there are.
-SLOTS = 1 << 18
+# A byte and its context are one number: the bytes, the last one lowest, and above them how many there are.
+SIZE_BIT = 48
+# Log-likelihoods are summed as whole numbers of this fraction, so that their order doesn't matter.
+LOG_STEPS = 1 << 32
 SMOOTHING = 2.0
 # One example in so many is kept from the models to set the threshold.
 HELD_OUT = 5
@@ -69,41 +73,45 @@ def matched_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
         for rule in by_length))
 
 
-def _slots(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each context length: the characters that have one, and their slots with and without the character."""
-    sums = prefix_hashes(texts.data)
-    at = np.arange(len(texts.data))
-    inside = at - np.repeat(texts.ends[:-1], np.diff(texts.ends))
-    for length in range(LONGEST_CONTEXT + 1):
-        here = at[inside >= length]
-        pair = span_hashes(sums, here - length, here + 1) % U64(SLOTS)
-        context = (span_hashes(sums, here - length, here) + U64(length + 1)) % U64(SLOTS)
-        yield here, pair.astype(np.int64), context.astype(np.int64)
-
-
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``accepted, slot, n, contexts``: how often each slot occurs in the examples of a partition."""
-    counts = np.zeros((2, 2, SLOTS), dtype=np.int64)
+def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``row, accepted, gram`` for every byte of the addresses, with the longest context it has."""
     for batch, texts in chunks(batches, "address"):
-        side = np.repeat(np.asarray(batch.column(1).to_pylist(), dtype=np.int64), np.diff(texts.ends))
-        for here, pair, context in _slots(texts):
-            for accepted in (0, 1):
-                own = side[here] == accepted
-                counts[accepted, 0] += np.bincount(pair[own], minlength=SLOTS)
-                counts[accepted, 1] += np.bincount(context[own], minlength=SLOTS)
-    side, kind, slot = np.nonzero(counts)
-    yield pa.RecordBatch.from_pydict({"place": (side * 2 + kind) * SLOTS + slot, "n": counts[side, kind, slot]})
-
-
-def _log_likelihoods(texts: Texts, counts: np.ndarray) -> np.ndarray:
-    """Each text's score: mean log-likelihood when accepted less that when rejected."""
-    chance = np.full((2, len(texts.data)), 1 / 256)
-    for here, pair, context in _slots(texts):
-        for side in (0, 1):
-            seen, total = counts[side, 0][pair], counts[side, 1][context]
-            chance[side, here] = (np.minimum(seen, total) + SMOOTHING * chance[side, here]) / (total + SMOOTHING)
-    difference = np.concatenate([[0.0], np.cumsum(np.log(chance[1]) - np.log(chance[0]))])
-    return (difference[texts.ends[1:]] - difference[texts.ends[:-1]]) / np.maximum(np.diff(texts.ends), 1)
+        sizes = np.diff(texts.ends)
+        at = np.arange(len(texts.data))
+        inside = at - np.repeat(texts.ends[:-1], sizes)
+        gram = (np.minimum(inside, LONGEST_CONTEXT) + 1) << SIZE_BIT
+        for back in range(LONGEST_CONTEXT + 1):
+            here = at[inside >= back]
+            gram[here] |= texts.data[here - back].astype(np.int64) << (8 * back)
+        source = pa.array(np.repeat(np.arange(len(texts)), sizes))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0).take(source), batch.column(1).take(source), pa.array(gram)], names=["row", "accepted", "gram"])
+
+
+def _weights(grams: DataFrame) -> DataFrame:
+    """``gram, weight``: log-likelihood when accepted less that when rejected, in ``LOG_STEPS``.
+
+    Counts are exact, for each side, context and byte; the tables grow with the distinct grams.
+    """
+    sides = ("accepted", "rejected")
+    counted = saved(grams.groupBy("gram").agg(
+        F.count_if(F.col("accepted")).alias("accepted"), F.count_if(~F.col("accepted")).alias("rejected")))
+    parts = counted.withColumn(
+        "size", F.explode(F.sequence(F.lit(1), F.shiftright("gram", SIZE_BIT).cast("int")))
+    ).withColumn("part", F.expr(f"(gram & (shiftleft(1L, 8 * size) - 1)) | shiftleft(CAST(size AS BIGINT), {SIZE_BIT})"))
+    # Parts that differ in the last byte only share a context, 256 at most.
+    context = Window.partitionBy(F.shiftright("part", 8))
+    counts = parts.groupBy("part").agg(*(F.sum(side).alias(side) for side in sides)).select(
+        "part", *sides, *(F.sum(side).over(context).alias(f"all_{side}") for side in sides))
+    by_size = parts.select("gram", "size", "part").join(counts, "part").groupBy("gram").agg(
+        F.sort_array(F.collect_list(F.struct("size", *sides, *(f"all_{side}" for side in sides)))).alias("found"))
+
+    def log_chance(side: str) -> Column:
+        return F.log(F.aggregate("found", F.lit(1 / 256), lambda chance, count: (
+            (count[side] + SMOOTHING * chance) / (count[f"all_{side}"] + SMOOTHING))))
+
+    return by_size.select("gram", F.round((log_chance("accepted") - log_chance("rejected")) * LOG_STEPS)
+                          .cast("long").alias("weight"))
 
 
 def filter_urls(pages: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -116,31 +124,23 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     accepted or no rejected example, URLs without a rule are allowed.  Other
     columns are ignored, and repeated rows each get their own answer.
     """
-    spark = pages.sparkSession
     host, path = host_of(F.col("url")), path_of(F.col("url"))
-    judged = pages.select("page_id", host.alias("host"), path.alias("path")).withColumn(
-        "rule", matched_rule(F.col("host"), F.col("path"), rules)).withColumn("address", F.concat("host", "path"))
-    examples = judged.where("rule is not null").select(
-        "address", (F.col("rule.verdict") == "allow").cast("int").alias("accepted"))
-    held_out = F.pmod(F.xxhash64("address"), F.lit(HELD_OUT)) == 0
-    counts = np.zeros(4 * SLOTS)
-    # At most one row for each place of the table.
-    rows = examples.where(~held_out).mapInArrow(_counted, "place long, n long").groupBy("place").agg(
-        F.sum("n").alias("n")).toPandas()
-    counts[rows["place"].to_numpy(np.int64)] = rows["n"].to_numpy(np.float64)
-    model = spark.sparkContext.broadcast(counts.reshape(2, 2, SLOTS))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in chunks(batches, "address"):
-            yield batch.append_column("score", pa.array(_log_likelihoods(texts, model.value)))
-
-    tried = examples.where(held_out).mapInArrow(score, "address string, accepted int, score double")
-    steps = tried.groupBy("accepted", F.round(F.col("score") * SCORE_STEPS).cast("long").alias("step")).count().toPandas()
-    threshold = best_threshold(steps)
-    scored = judged.select("page_id", "host", "path", "rule", "address").mapInArrow(
-        score, "page_id long, host string, path string, rule struct<name:string,verdict:string>, "
-               "address string, score double")
-    by_model = F.when(F.col("score") >= threshold, "allow").otherwise("block")
+    address = F.concat("host", "path")
+    held_out = F.pmod(F.xxhash64(address), F.lit(HELD_OUT)) == 0
+    judged = saved(
+        pages.select("page_id", host.alias("host"), path.alias("path"))
+        .withColumn("rule", matched_rule(F.col("host"), F.col("path"), rules))
+        .withColumn("held_out", held_out).withColumn("row", F.monotonically_increasing_id()))
+    accepted = F.col("rule.verdict") == "allow"
+    grams = map_batches(judged.select("row", F.when(~F.col("held_out"), accepted).alias("accepted"), address.alias("address")),
+                        _grams, "row long, accepted boolean, gram long")
+    scores = grams.select("row", "gram").join(_weights(grams), "gram").groupBy("row").agg(
+        (F.sum("weight") / F.count("weight") / LOG_STEPS).alias("score"))
+    scored = saved(judged.join(scores, "row", "left").withColumn("score", F.coalesce("score", F.lit(0.0))))
+    steps = scored.where("held_out and rule is not null").groupBy(
+        accepted.cast("int").alias("accepted"), F.round(F.col("score") * SCORE_STEPS).cast("long").alias("step")
+    ).count().toPandas()
+    by_model = F.when(F.col("score") >= best_threshold(steps), "allow").otherwise("block")
     return scored.select("page_id", "host", "path", F.col("rule.name").alias("rule"),
                          F.coalesce("rule.verdict", by_model).alias("verdict"), "score")
 
