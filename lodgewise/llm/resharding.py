@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from lodgewise.llm.components import saved
@@ -112,13 +113,16 @@ class ShardedCorpus:
 
     spark: SparkSession
     root: str
-    columns: tuple[str, ...]
+    schema: T.StructType
     parts: frozenset[tuple[int, int]]
 
     def read(self, parts: frozenset[tuple[int, int]] | None = None) -> DataFrame:
         """The documents, with the number of their shard in ``shard``."""
+        whole = T.StructType([*self.schema, T.StructField("shard", T.IntegerType())])
         paths = [f"{self.root}/version={v}/shard={s}" for v, s in sorted(self.parts if parts is None else parts)]
-        return self.spark.read.option("basePath", self.root).parquet(*paths).select(*self.columns, "shard")
+        if not paths:
+            return self.spark.createDataFrame([], whole)
+        return self.spark.read.schema(whole).option("basePath", self.root).parquet(*paths).select(*whole.names)
 
 
 def store_in_shards(docs: DataFrame, shard: Column, root: str) -> ShardedCorpus:
@@ -126,12 +130,11 @@ def store_in_shards(docs: DataFrame, shard: Column, root: str) -> ShardedCorpus:
 
     A column named ``shard`` is replaced.
     """
-    columns = tuple(c for c in docs.columns if c != "shard")
     placed = docs.withColumn("shard", shard.cast("int"))
     placed.write.partitionBy("shard").parquet(f"{root}/version=0")
     # One row for each shard.
     used = [row.shard for row in placed.select("shard").distinct().collect()]
-    return ShardedCorpus(docs.sparkSession, root, columns, frozenset((0, s) for s in used))
+    return ShardedCorpus(docs.sparkSession, root, docs.drop("shard").schema, frozenset((0, s) for s in used))
 
 
 def reshard(corpus: ShardedCorpus, capacity: dict[int, int] | int) -> ShardedCorpus:
@@ -168,12 +171,12 @@ def reshard(corpus: ShardedCorpus, capacity: dict[int, int] | int) -> ShardedCor
         [(old, block, new) for (old, block), new in goal.items() if old in givers], "shard int, block int, new int")
     affected = frozenset(part for part in corpus.parts if part[1] in givers)
     # Packed, so that no column of the documents clashes with the ones used here.
-    packed = corpus.read(affected).select(F.struct(*corpus.columns).alias("doc"), "shard", _block().alias("block"))
+    packed = corpus.read(affected).select(F.struct(*corpus.schema.names).alias("doc"), "shard", _block().alias("block"))
     moved = packed.join(F.broadcast(places), ["shard", "block"])
     moved.select("doc.*", F.col("new").alias("shard")).write.partitionBy("shard").parquet(
         f"{corpus.root}/version={version}")
     written = {new for (old, _), new in goal.items() if old in givers}
-    return ShardedCorpus(corpus.spark, corpus.root, corpus.columns,
+    return ShardedCorpus(corpus.spark, corpus.root, corpus.schema,
                          (corpus.parts - affected) | {(version, s) for s in written})
 
 
