@@ -13,7 +13,7 @@ no page's rows ever meet another page's except in the final per-key merges.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgewise.functions.columns import cell_at, extract_number, match_key
@@ -179,6 +179,28 @@ def latest_values(history: DataFrame) -> DataFrame:
     )
 
 
+def metric_drift(history: DataFrame) -> DataFrame:
+    """Per (country_key, metric): its first, last, lowest and highest value, and its largest step.
+
+    Values are ordered by the fetch time of their page, then by ``page_id``, so a page
+    that arrived late takes its place.  A metric with one value has no step, and one that
+    starts from zero has no relative change.
+    """
+    keys, at = ["country_key", "metric"], F.struct("fetched_at", "page_id")
+    before = F.lag("value").over(Window.partitionBy(*keys).orderBy("fetched_at", "page_id"))
+    found = history.withColumn("step", F.abs(F.col("value") - before)).groupBy(*keys).agg(
+        F.count("*").alias("snapshots"),
+        F.min("fetched_at").alias("first_fetched_at"), F.min_by("value", at).alias("first_value"),
+        F.max("fetched_at").alias("last_fetched_at"), F.max_by("value", at).alias("last_value"),
+        F.min("value").alias("lowest_value"), F.max("value").alias("highest_value"),
+        F.max("step").alias("largest_step"))
+    change = F.col("last_value") - F.col("first_value")
+    return found.withColumns({
+        "change": change, "relative_change": F.try_divide(change, F.nullif("first_value", F.lit(0.0)))}).select(
+        *keys, "snapshots", "first_fetched_at", "first_value", "last_fetched_at", "last_value", "change",
+        "relative_change", "lowest_value", "highest_value", "largest_step")
+
+
 def merge_latest(current: DataFrame, incoming: DataFrame) -> DataFrame:
     """Upsert: new keys are inserted, existing keys change only for a newer row.
 

@@ -4,19 +4,20 @@ Dimension loads only insert: members already present keep their keys and
 values, new members get keys above the current maximum.  The fact load
 resolves five surrogate keys by inner lookups (rows with a NULL or unknown
 key drop out), narrows 13 measures to the declared decimals and appends.
-Every batch is validated by one aggregate before anything is written, so a
-bad batch writes nothing.
+Dimension members are validated before they are written, facts while they
+are, and a bad batch never becomes part of a table.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lodgewise.functions.columns import fits_decimal, flag_is_one
+from lodgewise.functions.columns import fits_decimal, flag_is_one, match_key
 from lodgewise.schemas import (
     DIM_CITY, DIM_COUNTRY, DIM_DAY_TYPE, DIM_HOST, DIM_ROOM_TYPE, FACT_LISTINGS,
     FACT_MEASURE_SOURCES, GOLD_SPECS, SILVER_METRIC_NAMES, TableSpec,
@@ -42,8 +43,9 @@ def too_long(c: str, limit: int) -> Column:
 
 
 def _narrow(c: str | Column, dtype: T.DataType) -> Column:
+    """The value in its declared type; one that doesn't fit is null, and counted as a violation."""
     c = F.col(c) if isinstance(c, str) else c
-    return c.cast(dtype)
+    return c.try_cast(dtype)
 
 
 def assign_keys(new: DataFrame, existing: DataFrame, spec: TableSpec) -> DataFrame:
@@ -67,6 +69,16 @@ def _new_members(source: DataFrame, existing: DataFrame, keys: list[str]) -> Dat
 
 # ---- dimension member sources from silver -------------------------------------------
 
+def dimension_values(silver: DataFrame) -> DataFrame:
+    """Each combination of silver values that dimensions are made of, once.
+
+    The dimension loads give the same members for it as for silver, which is read only here.
+    """
+    return silver.select(
+        "country", *SILVER_METRIC_NAMES.values(), "city", "room_type", "room_shared", "room_private",
+        "host_is_superhost", "multi", "biz", "day_type").distinct()
+
+
 def country_members(silver: DataFrame) -> DataFrame:
     """Distinct (country, six metrics) of silver rows with a country, as silver doubles."""
     return (
@@ -96,6 +108,24 @@ def load_dim_country(silver: DataFrame, existing: DataFrame) -> DataFrame:
     return assign_keys(narrowed, existing, DIM_COUNTRY)
 
 
+def refreshed_countries(countries: DataFrame, latest: DataFrame) -> DataFrame:
+    """``dim_country`` rows with the ``latest(country_key, metric, value)`` figures, and ``changed_metrics``.
+
+    A country is found by its name in lower case without surrounding white space.  A metric
+    without a latest value keeps what is stored.  Raises on a value that its column can't hold.
+    """
+    metrics = {c.name: c.dtype for c in DIM_COUNTRY.columns if isinstance(c.dtype, T.DecimalType)}
+    wide = latest.groupBy(F.col("country_key").alias("name")).agg(*(
+        F.max(F.when(F.col("metric") == metric, F.col("value"))).alias(f"new_{metric}") for metric in metrics))
+    found = countries.withColumn("name", match_key("country")).join(wide, "name", "left")
+    raise_on_violations({f"{metric}_overflow": ~fits_decimal(f"new_{metric}", dtype.precision, dtype.scale)
+                         for metric, dtype in metrics.items()}, found, "dim_country")
+    new = {metric: F.coalesce(_narrow(f"new_{metric}", dtype), F.col(metric)) for metric, dtype in metrics.items()}
+    changed = sum(((~value.eqNullSafe(F.col(metric))).cast("int") for metric, value in new.items()), F.lit(0))
+    return found.select("country_key", "country", *(value.alias(metric) for metric, value in new.items()),
+                        changed.alias("changed_metrics"))
+
+
 def load_dim_city(silver: DataFrame, countries: DataFrame, existing: DataFrame) -> DataFrame:
     members = (
         silver.where(F.col("city").isNotNull())
@@ -198,6 +228,26 @@ def load_fact_listings(silver: DataFrame, dims: dict[str, DataFrame], existing:
     return fact_rows(resolved, start)
 
 
+def counted_fact_listings(silver: DataFrame, dims: dict[str, DataFrame],
+                          existing: DataFrame) -> tuple[DataFrame, Callable[[], None]]:
+    """The keyed fact batch, and a check to call when it has been written.
+
+    Violations are counted while the rows are written, so the joins run once.  The check
+    raises if there were any.
+    """
+    resolved = resolve_keys(silver, dims)
+    found = Observation()
+    counts = [F.count_if(broken).alias(name) for name, broken in fact_checks(resolved).items()]
+    start = existing.agg(F.coalesce(F.max("listing_key"), F.lit(0)).alias("s")).first()["s"] + 1
+
+    def check() -> None:
+        bad = {name: count for name, count in found.get.items() if count}
+        if bad:
+            raise LoadValidationError(f"fact_listings: load refused, violations {bad}")
+
+    return fact_rows(resolved.observe(found, *counts), start), check
+
+
 def fact_with_labels(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Fact rows with dimension labels in place of keys."""
     city = dims["dim_city"].join(dims["dim_country"].select("country_key", "country"), "country_key")

@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 
 from lodgewise.operators import enrichment, geocode, page_metrics, profiling, reports
 from lodgewise.operators import warehouse as wh
+from lodgewise.operators.correlation import correlation_matrix
+from lodgewise.plans import refresh
 from lodgewise.plans import silver as sv
-from lodgewise.plans.project import ListingProject, load_warehouse, reset_warehouse
-from lodgewise.schemas import BRONZE_SCHEMA, GOLD_TABLES, METRICS
+from lodgewise.plans.project import ListingProject, Store, load_dimensions, load_warehouse, reset_warehouse
+from lodgewise.schemas import BRONZE_SCHEMA, GOLD_TABLES, METRICS, SILVER_COLUMNS
 from lodgewise.sources import inputs
-from lodgewise.sources.listing_files import read_master_csv, write_listing_csv
-from lodgewise.sources.store import TableStore, new_scratch
+from lodgewise.sources.listing_files import read_listing_csvs, read_master_csv, write_listing_csv
+from lodgewise.sources.store import new_scratch
+from lodgewise.sources.versions import VersionedStore
 
 
 def _project(spark: SparkSession, folder: str) -> ListingProject:
@@ -32,6 +35,22 @@ def ingest_listing_files(spark: SparkSession, folder: str) -> DataFrame:
     return _project(spark, folder).build_bronze()
 
 
+def ingest_listing_csvs(spark: SparkSession, landing: str, bronze_path: str) -> DataFrame:
+    """Read the listing CSV files under ``landing`` by their own headers; write bronze to ``bronze_path``."""
+    bronze = sv.bronze_from_rows(read_listing_csvs(spark, landing)).select(*BRONZE_SCHEMA.names)
+    bronze.write.mode("overwrite").parquet(bronze_path)
+    return spark.read.schema(BRONZE_SCHEMA).parquet(bronze_path)
+
+
+def ingest_metric_csvs(spark: SparkSession, cost_file: str, wellbeing_file: str, metrics_path: str) -> DataFrame:
+    """Read the two country metric files; write one table with the countries found in both to ``metrics_path``."""
+    merged = enrichment.merge_country_metrics(
+        inputs.read_metric_csv(spark, cost_file, inputs.COST_FILE_HEADERS),
+        inputs.read_metric_csv(spark, wellbeing_file, inputs.WELLBEING_FILE_HEADERS))
+    merged.write.mode("overwrite").parquet(metrics_path)
+    return spark.read.schema(merged.schema).parquet(metrics_path)
+
+
 def nearest_place(spark: SparkSession, folder: str) -> DataFrame:
     """Nearest gazetteer place of every distinct listing coordinate pair."""
     rows = inputs.listing_rows(spark, folder)
@@ -166,7 +185,7 @@ def latest_country_metrics_upsert(spark: SparkSession, folder: str) -> DataFrame
     return upsert_latest_metrics(table, "country_metrics", history)
 
 
-def upsert_latest_metrics(store: TableStore, name: str, incoming: DataFrame) -> DataFrame:
+def upsert_latest_metrics(store: Store, name: str, incoming: DataFrame) -> DataFrame:
     """Merge ``incoming`` history rows into the keyed table ``name`` and return it.
 
     Plain Parquet has no MERGE, so each merge writes a new version of the
@@ -184,12 +203,24 @@ def upsert_latest_metrics(store: TableStore, name: str, incoming: DataFrame) ->
     return out
 
 
-def live_version(store: TableStore, name: str) -> int:
+def live_version(store: Store, name: str) -> int:
     """The number of the last finished merge into ``name``; 0 before the first."""
     versions = f"{name}_version"
     return (store.read(versions).agg(F.max("version")).first()[0] or 0) if store.exists(versions) else 0
 
 
+def city_metric_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How each country's metrics moved over the stored pages."""
+    return page_metrics.metric_drift(country_metric_history(spark, folder))
+
+
+def refresh_country_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the country dimension, then bring its metrics up to the newest figures on the pages."""
+    store = VersionedStore(spark, new_scratch(spark, "countries"))
+    store.write(load_dim_country(spark, folder), "dim_country")
+    return refresh.refresh_countries(store, latest_country_metrics_upsert(spark, folder))
+
+
 def page_extraction_coverage(spark: SparkSession, folder: str) -> DataFrame:
     rows = html_table_rows(spark, folder)
     return page_metrics.page_extraction_coverage(
@@ -218,6 +249,12 @@ def null_counts(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.null_counts(_project(spark, folder).silver())
 
 
+def listing_correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Correlation of every two numeric columns of silver, flags included."""
+    features = [c for c in SILVER_COLUMNS if c not in ("room_type", "day_type", "city", "country")]
+    return correlation_matrix(_project(spark, folder).silver(), features)
+
+
 def conform_type_violations(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.conform_type_violations(_project(spark, folder).silver())
 
@@ -263,7 +300,7 @@ def _dimension_job(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Load one dimension (and the ones it depends on) from silver into an empty warehouse."""
     p = _project(spark, folder)
     silver = p.silver()
-    store = TableStore(spark, new_scratch(spark, "dims"))
+    store = VersionedStore(spark, new_scratch(spark, "dims"))
     reset_warehouse(store)
     if table == "dim_city":
         store.write(wh.load_dim_country(silver, store.read("dim_country")), "dim_country", "append")
@@ -301,7 +338,8 @@ def load_dim_day_type(spark: SparkSession, folder: str) -> DataFrame:
     return _dimension_job(spark, folder, "dim_day_type")
 
 
-def _labelled_fact(gold: dict[str, DataFrame]) -> DataFrame:
+def labelled_fact(gold: dict[str, DataFrame]) -> DataFrame:
+    """Fact rows with the labels of their dimensions."""
     return wh.fact_with_labels(gold["fact_listings"], gold).select(
         "listing_key", "city", "country", "room_type", "room_shared", "room_private",
         "host_is_superhost", "is_multi_listing", "is_business_listing", "day_type",
@@ -314,9 +352,9 @@ def _labelled_fact(gold: dict[str, DataFrame]) -> DataFrame:
 def load_fact_listings(spark: SparkSession, folder: str) -> DataFrame:
     """Load dimensions and the fact batch into a fresh warehouse; fact rows with labels."""
     p = _project(spark, folder)
-    store = TableStore(spark, new_scratch(spark, "gold"))
+    store = VersionedStore(spark, new_scratch(spark, "gold"))
     gold = p.build_gold(store=store)
-    return _labelled_fact(gold)
+    return labelled_fact(gold)
 
 
 def _table_counts(spark: SparkSession, gold: dict[str, DataFrame]) -> DataFrame:
@@ -348,13 +386,13 @@ def rerun_gold_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load gold, then run every load again on the same silver without a reset."""
     p = _project(spark, folder)
     silver = p.silver()
-    store = TableStore(spark, new_scratch(spark, "rerun"))
+    store = VersionedStore(spark, new_scratch(spark, "rerun"))
     p.build_gold(silver=silver, store=store)
     gold = load_warehouse(silver, store)
     return _table_counts(spark, gold)
 
 
-def rebuild_fact(silver: DataFrame, store: TableStore) -> DataFrame:
+def rebuild_fact(silver: DataFrame, store: Store) -> DataFrame:
     """Rebuild the fact table in overwrite mode from silver, keeping dimension keys."""
     dims = {s.name: store.read(s.name) for s in GOLD_TABLES if s.name != "fact_listings"}
     batch = wh.load_fact_listings(silver, dims, store.read("fact_listings").limit(0))
@@ -369,7 +407,7 @@ def incremental_dimension_load(spark: SparkSession, folder: str) -> DataFrame:
     """
     p = _project(spark, folder)
     silver = p.silver()
-    store = TableStore(spark, new_scratch(spark, "incremental"))
+    store = VersionedStore(spark, new_scratch(spark, "incremental"))
     reset_warehouse(store)
     weekday = F.col("day_type") == "weekday"
     batches = [silver.where(weekday), silver.where(~weekday | F.col("day_type").isNull())]
@@ -385,19 +423,10 @@ def incremental_dimension_load(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _dims(store: TableStore) -> dict[str, DataFrame]:
+def _dims(store: Store) -> dict[str, DataFrame]:
     return {s.name: store.read(s.name) for s in GOLD_TABLES if s.name != "fact_listings"}
 
 
-def load_dimensions(silver: DataFrame, store: TableStore) -> None:
-    """Append the new members of all five dimensions, country before city."""
-    store.write(wh.load_dim_country(silver, store.read("dim_country")), "dim_country", "append")
-    store.write(wh.load_dim_city(silver, store.read("dim_country"), store.read("dim_city")), "dim_city", "append")
-    store.write(wh.load_dim_room_type(silver, store.read("dim_room_type")), "dim_room_type", "append")
-    store.write(wh.load_dim_host(silver, store.read("dim_host")), "dim_host", "append")
-    store.write(wh.load_dim_day_type(silver, store.read("dim_day_type")), "dim_day_type", "append")
-
-
 def validate_gold_constraints(spark: SparkSession, folder: str) -> DataFrame:
     return wh.constraint_violations(_project(spark, folder).gold())
 

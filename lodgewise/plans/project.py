@@ -1,9 +1,9 @@
 """One landing folder's warehouse: staged tables, silver and gold, built on demand.
 
 A ``ListingProject`` ties an input folder (the raw tables) to a workspace
-folder in shared storage.  Stages are written tables.  A finished stage carries
-a marker with the fingerprint of the input files it was built from, so a later
-job reuses it only while those files are the same.
+folder in shared storage.  Stages are written tables, published in versions.  A
+finished stage carries the fingerprint of the input files it was built from, so a
+later job reuses it only while those files are the same.
 """
 
 from __future__ import annotations
@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 
 from lodgewise.operators import warehouse as wh
 from lodgewise.plans import silver as sv
-from lodgewise.schemas import BRONZE_SCHEMA, DIM_COUNTRY, GOLD_SPECS, GOLD_TABLES
+from lodgewise.schemas import BRONZE_SCHEMA, DIM_COUNTRY, DIMENSIONS, GOLD_SPECS, GOLD_TABLES
 from lodgewise.sources import inputs
-from lodgewise.sources.store import TableStore, shared_root
+from lodgewise.sources.store import TableStore, new_scratch, shared_root
+from lodgewise.sources.versions import VersionedStore
+
+Store = TableStore | VersionedStore
 
 _LOCKS: dict[str, threading.RLock] = {}
 _LOCKS_GUARD = threading.Lock()
@@ -38,7 +41,7 @@ class ListingProject:
         if workspace is None:
             digest = hashlib.sha1(self.folder.encode()).hexdigest()[:16]
             workspace = f"{shared_root(spark)}/warehouse/{digest}"
-        self.store = TableStore(spark, workspace)
+        self.store = VersionedStore(spark, workspace)
         self.gold_store = self.store.child("gold")
         self.lock = _lock(self.store.root)
         self.inputs_mark = self._fingerprint()
@@ -63,22 +66,14 @@ class ListingProject:
         return str(tuple(files.agg(F.count("*"), F.sum(one)).first()))
 
     def _done(self, stage: str) -> bool:
-        name = f"_markers/{stage}"
-        if not self.store.exists(name):
-            return False
-        marker = self.store.read(name)
-        return "inputs" in marker.columns and [r.inputs for r in marker.take(1)] == [self.inputs_mark]
-
-    def _mark(self, stage: str, done: bool) -> None:
-        rows = [(self.inputs_mark,)] if done else []
-        self.store.write(self.spark.createDataFrame(rows, "inputs string").coalesce(1), f"_markers/{stage}")
+        return self.store.noted(stage) == self.inputs_mark
 
     def _build(self, stage: str, table: str, rows: DataFrame) -> DataFrame:
-        """Writes a stage's table; it counts as finished only once that is complete."""
-        self._mark(stage, False)
-        out = self.store.write(rows, table)
-        self._mark(stage, True)
-        return out
+        """Publishes a stage's table together with the mark of the inputs it was made from."""
+        with self.store.transaction():
+            out = self.store.write(rows, table)
+            self.store.note(stage, self.inputs_mark)
+            return out
 
     # ---- stages --------------------------------------------------------------------
     def build_bronze(self) -> DataFrame:
@@ -151,26 +146,26 @@ class ListingProject:
             return self.store.read("silver/master_dataset")
 
     # ---- gold ----------------------------------------------------------------------
-    def gold_tables(self, store: TableStore | None = None) -> dict[str, DataFrame]:
+    def gold_tables(self, store: Store | None = None) -> dict[str, DataFrame]:
         store = store or self.gold_store
         return {spec.name: store.read(spec.name) for spec in GOLD_TABLES}
 
-    def build_gold(self, silver: DataFrame | None = None, store: TableStore | None = None) -> dict[str, DataFrame]:
-        """Reset the six gold tables, load each from silver and check all constraints.
+    def build_gold(self, silver: DataFrame | None = None, store: Store | None = None) -> dict[str, DataFrame]:
+        """Load six new gold tables from silver and check all constraints.
 
-        Tables that break a constraint fail the build and are never read later.
+        The tables are published together.  A batch or table that breaks a constraint
+        fails the build, and the tables before it stay in force.
         """
         with self.lock:
-            own = store is None
-            store = store or self.gold_store
             silver = silver if silver is not None else self.silver()
-            if own:
-                self._mark("gold", False)
-            reset_warehouse(store)
-            gold = load_warehouse(silver, store)
-            if own:
+            if store is not None:
+                reset_warehouse(store)
+                return load_warehouse(silver, store)
+            with self.store.transaction():
+                reset_warehouse(self.gold_store)
+                gold = load_warehouse(silver, self.gold_store)
                 require_valid(gold)
-                self._mark("gold", True)
+                self.store.note("gold", self.inputs_mark)
             return gold
 
     def gold(self) -> dict[str, DataFrame]:
@@ -186,35 +181,37 @@ def require_valid(gold: dict[str, DataFrame]) -> None:
         raise wh.LoadValidationError(f"gold constraints violated: {[r.asDict() for r in bad]}")
 
 
-def reset_warehouse(store: TableStore) -> None:
+def reset_warehouse(store: Store) -> None:
     """Replace all six gold tables with empty tables of their declared schemas."""
     for spec in GOLD_TABLES:
         store.reset(spec.name, spec.schema)
 
 
-def load_warehouse(silver: DataFrame, store: TableStore, fact_mode: str = "append") -> dict[str, DataFrame]:
+def load_dimensions(silver: DataFrame, store: Store) -> dict[str, DataFrame]:
+    """Append the new members of all five dimensions, country before city; silver is read once."""
+    path = new_scratch(silver.sparkSession, "dimension-values")
+    wh.dimension_values(silver).write.parquet(path)
+    values = silver.sparkSession.read.parquet(path)
+    store.write(wh.load_dim_country(values, store.read("dim_country")), "dim_country", "append")
+    store.write(wh.load_dim_city(values, store.read("dim_country"), store.read("dim_city")), "dim_city", "append")
+    store.write(wh.load_dim_room_type(values, store.read("dim_room_type")), "dim_room_type", "append")
+    store.write(wh.load_dim_host(values, store.read("dim_host")), "dim_host", "append")
+    store.write(wh.load_dim_day_type(values, store.read("dim_day_type")), "dim_day_type", "append")
+    return {spec.name: store.read(spec.name) for spec in DIMENSIONS}
+
+
+def load_warehouse(silver: DataFrame, store: Store, fact_mode: str = "append") -> dict[str, DataFrame]:
     """Insert new dimension members, then append (or overwrite) the fact batch.
 
-    Country loads before city, dimensions before the fact.  Each batch is
-    validated before its table is written.
+    Silver is read twice: for the dimensions and for the fact.
     """
-    def current(name):
-        return store.read(name)
-
-    countries = wh.load_dim_country(silver, current("dim_country"))
-    store.write(countries, "dim_country", "append")
-    cities = wh.load_dim_city(silver, current("dim_country"), current("dim_city"))
-    store.write(cities, "dim_city", "append")
-    store.write(wh.load_dim_room_type(silver, current("dim_room_type")), "dim_room_type", "append")
-    store.write(wh.load_dim_host(silver, current("dim_host")), "dim_host", "append")
-    store.write(wh.load_dim_day_type(silver, current("dim_day_type")), "dim_day_type", "append")
-    dims = {spec.name: current(spec.name) for spec in GOLD_TABLES if spec.name != "fact_listings"}
-    existing = current("fact_listings")
+    dims = load_dimensions(silver, store)
+    existing = store.read("fact_listings")
     if fact_mode == "overwrite":
         existing = existing.limit(0)
-    batch = wh.load_fact_listings(silver, dims, existing)
-    store.write(batch, "fact_listings", fact_mode)
-    return {spec.name: current(spec.name) for spec in GOLD_TABLES}
+    batch, check = wh.counted_fact_listings(silver, dims, existing)
+    store.write(batch, "fact_listings", fact_mode, accept=check)
+    return {spec.name: store.read(spec.name) for spec in GOLD_TABLES}
 
 
 __all__ = ["ListingProject", "load_warehouse", "reset_warehouse", "DIM_COUNTRY", "GOLD_SPECS"]

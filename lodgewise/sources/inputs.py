@@ -9,6 +9,9 @@ Readers select only the columns the jobs use, so Parquet scans prune the rest.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from lodgewise.sources.csv_files import read_by_header
 
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -43,10 +46,23 @@ def page_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return read_input(spark, folder, "page_snapshots")
 
 
-def read_lookup_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A headered lookup CSV (cost of living, happiness) with inferred column types.
-
-    Lookup files are small and fixed, so one extra pass to infer types is cheap;
-    ``NA`` and empty fields are read as missing.
-    """
-    return spark.read.csv(path, header=True, inferSchema=True, nullValue="NA", nanValue="NaN")
+# Published headers of the two country metric files, in place of our column names.
+COST_FILE_HEADERS = {
+    "country": "Country",
+    "cost_of_living_index": "Cost of Living Index",
+    "rent_index": "Rent Index",
+    "groceries_index": "Groceries Index",
+    "restaurant_price_index": "Restaurant Price Index",
+}
+WELLBEING_FILE_HEADERS = {
+    "country": "Country",
+    "happiness_score": "Happiness Score",
+    "economy_gdp_per_capita": "Economy (GDP per Capita)",
+}
+
+
+def read_metric_csv(spark: SparkSession, path: str, headers: dict[str, str]) -> DataFrame:
+    """A country metric file by its published headers: ``country`` as text, all else as numbers."""
+    return read_by_header(spark, path, {
+        name: (header, T.StringType() if name == "country" else T.DoubleType()) for name, header in headers.items()
+    }).drop("src_file")

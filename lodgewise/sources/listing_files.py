@@ -2,9 +2,7 @@
 
 A listing CSV has a blank-headed index column followed by named columns.
 Files may order or omit columns differently, so columns are always matched
-by name.  Spark's multi-file CSV read matches by position, so files are
-grouped by their header line first and each group is read with a schema in
-that group's own column order; the groups are then stacked by name.
+by name.
 """
 
 from __future__ import annotations
@@ -15,8 +13,7 @@ from pyspark.sql import types as T
 
 from lodgewise.functions.columns import nan_free
 from lodgewise.schemas import LISTING_FIELDS, LISTING_COLUMNS, SILVER_SCHEMA
-
-INDEX_COLUMN = "row_index"
+from lodgewise.sources.csv_files import read_by_header
 
 
 def day_type_of(path: str | Column) -> Column:
@@ -51,66 +48,13 @@ def stack_listing_rows(listing_rows: DataFrame, keep: list[str] | None = None) -
     return out.drop(*extra)
 
 
-def _header_lines(spark: SparkSession, paths: list[str] | str) -> DataFrame:
-    """The first line of every CSV file, found without reading whole files on the driver."""
-    lines = spark.read.text(paths).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("pos"),
-        F.col("value"),
-    )
-    first_block = lines.where(F.col("block") == 0)
-    return first_block.groupBy("file").agg(F.min_by("value", "pos").alias("header"))
-
-
-def _parse_header(header: str) -> list[str]:
-    import csv
-
-    return next(csv.reader([header]))
-
-
-def read_listing_csvs(spark: SparkSession, paths: list[str] | str) -> DataFrame:
-    """Read headered listing CSVs, aligned by header name, with file path and day type.
+def read_listing_csvs(spark: SparkSession, path: str) -> DataFrame:
+    """``src_file``, ``row_index`` and the 19 listing columns of every record in the CSV files under ``path``.
 
-    Output columns: ``src_file``, ``row_index`` and the 19 listing columns
-    in declared types.  A column missing from a file is NULL for its rows.
+    Each file's columns are found by its own header; ``src_file`` is its place under ``path``.
     """
-    headers = _header_lines(spark, paths).collect()  # one short row per file
-    groups: dict[str, list[str]] = {}
-    for row in headers:
-        groups.setdefault(row["header"], []).append(row["file"])
-    declared = dict(LISTING_FIELDS)
-    frames = []
-    for header, files in sorted(groups.items()):
-        names = _parse_header(header)
-        fields = []
-        for i, name in enumerate(names):
-            if name == "" and i == 0:
-                fields.append(T.StructField(INDEX_COLUMN, T.LongType(), True))
-            elif name in declared:
-                fields.append(T.StructField(name, declared[name], True))
-            else:
-                fields.append(T.StructField(name or f"_unnamed_{i}", T.StringType(), True))
-        frame = (
-            spark.read.csv(
-                sorted(files), header=True, schema=T.StructType(fields), mode="PERMISSIVE",
-                nullValue="", nanValue="NaN",
-            )
-            .withColumn("src_file", F.col("_metadata.file_path"))
-        )
-        if INDEX_COLUMN not in frame.columns:
-            frame = frame.withColumn(INDEX_COLUMN, F.lit(None).cast("long"))
-        frames.append(align_listing_columns(frame, ["src_file", INDEX_COLUMN]))
-    if not frames:
-        empty = T.StructType(
-            [T.StructField("src_file", T.StringType()), T.StructField(INDEX_COLUMN, T.LongType())]
-            + [T.StructField(n, t) for n, t in LISTING_FIELDS]
-        )
-        return spark.createDataFrame([], empty)
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame, allowMissingColumns=True)
-    return out
+    index = {"row_index": ("", T.LongType())}
+    return read_by_header(spark, path, index | {name: (name, dtype) for name, dtype in LISTING_FIELDS})
 
 
 def write_listing_csv(df: DataFrame, path: str, header: bool = True) -> None:

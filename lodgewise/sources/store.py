@@ -12,6 +12,7 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -72,11 +73,17 @@ class TableStore:
         return self.spark.read.parquet(self.path(name))
 
     def write(self, df: DataFrame, name: str, mode: str = "overwrite",
-              partition_by: list[str] | None = None) -> DataFrame:
-        writer = df.write.mode(mode)
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
+              accept: Callable[[], None] | None = None) -> DataFrame:
+        """Replaces the table, or adds to it with mode ``append``.
+
+        ``accept`` is called once the rows are written elsewhere, and may raise to keep them out.
+        """
+        if accept:
+            aside = new_scratch(self.spark, "batch")
+            df.write.parquet(aside)
+            accept()
+            df = self.spark.read.schema(df.schema).parquet(aside)
+        df.write.mode(mode).parquet(self.path(name))
         return self.read(name)
 
     def reset(self, name: str, schema: T.StructType) -> DataFrame:
