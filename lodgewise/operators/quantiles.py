@@ -2,32 +2,70 @@
 
 Spark's exact ``percentile`` aggregate keeps every distinct value of a group
 in one buffer, which a hot group or a global quantile over a large table
-cannot afford.  This operator finds the same answer in three passes whose
-per-task state stays small:
-
-1. a mergeable quantile sketch per group gives, for each target rank, two
-   values a little below and above it, and counts the group's rows;
-2. one aggregate counts, per bracket, the rows below its lower value and up
-   to its upper value; a bracket that misses its target ranks (possible only
-   beyond the sketch's error bound) is widened to the whole group;
-3. only rows inside a bracket are counted per distinct value and ranked
-   with a window over that bracket, which holds a few thousandths of the
-   group, and the values at the two ranks around ``(n - 1) * q`` are
-   interpolated linearly.
+cannot afford.  This operator narrows down where each wanted rank lies:
 
+1. a mergeable quantile sketch gives splitting values for every group;
+2. the rows between, and at, the splitting values are counted exactly, which
+   tells in which of these parts each wanted rank lies;
+3. a part with one distinct value is the answer, a part with few rows is sorted,
+   and a larger one is split again as a group of its own.
+
+The first splitting values lie just below and above the wanted ranks, so a part
+holds a few thousandths of its group.  A sketch that is off costs another round.
 Results equal linear-interpolation quantiles over the sorted values, as in
 pandas.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgewise.operators.lookups import broadcast_if_bounded
+from lodgewise.sources.store import shared_root
 
 DEFAULT_ACCURACY = 10_000
-_MARGIN = 3.0  # bracket half-width, in units of the sketch's relative rank error
+_MARGIN = 3.0  # distance of the first splits from a rank, in units of the sketch's relative rank error
+# A part with so many rows or fewer is sorted by one task.
+FEW_ROWS = 100_000
+_EVEN_SPLITS = [i / 32 for i in range(1, 32)]
+
+
+def _saved(df: DataFrame) -> DataFrame:
+    shared_root(df.sparkSession)
+    return df.checkpoint()
+
+
+def _part_of(splits: Column, count: int) -> Column:
+    """The number of the part that ``v`` lies in: even between two splits, odd at one."""
+    part = F.lit(0)
+    for i in range(count):
+        part = part + (F.col("v") >= splits[i]).cast("int") + (F.col("v") > splits[i]).cast("int")
+    return part
+
+
+def _split(rows: DataFrame, wanted: DataFrame, sketch: DataFrame, keys: list[str],
+           count: int) -> tuple[DataFrame, DataFrame]:
+    """Splits each group of ``rows(keys, v)`` and finds the part of every rank in ``wanted(keys, target, rank)``.
+
+    ``sketch(keys, splits)`` has ``count`` splitting values for each group.  Returns the rows, and the wanted
+    ranks, by their new part, with its size and its least and greatest value.  Only rows of parts that hold a
+    wanted rank and more than one value are left.
+    """
+    part = F.col("part") * (2 * count + 1) + _part_of(F.col("splits"), count)
+    placed = rows.join(broadcast_if_bounded(sketch), keys).withColumn("next", part).drop("splits")
+    # A few parts for each group.
+    so_far = Window.partitionBy(*keys).orderBy("next")
+    sizes = placed.groupBy(*keys, "next").agg(
+        F.count("*").alias("size"), F.min("v").alias("low"), F.max("v").alias("high")
+    ).withColumn("start", F.sum("size").over(so_far) - F.col("size"))
+    inside = (F.col("rank") >= F.col("start")) & (F.col("rank") < F.col("start") + F.col("size"))
+    found = _saved(wanted.join(sizes, keys).where(inside).withColumn("rank", F.col("rank") - F.col("start"))
+                   .drop("start", "part").withColumnRenamed("next", "part"))
+    mixed = broadcast_if_bounded(found.where("low < high").select(*keys).distinct())
+    return placed.drop("part").withColumnRenamed("next", "part").join(mixed, keys, "left_semi"), found
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: list[float], groups: list[str] | None = None,
@@ -37,82 +75,45 @@ def exact_quantiles(df: DataFrame, value: str, probs: list[float], groups: list[
     NULL and NaN values are skipped and ``n`` counts the rest; groups
     without values give no row.
     """
-    groups = list(groups or [])
-    keys = groups or ["_all"]
-    key_cols = [F.col(g) for g in groups] or [F.lit(0).alias("_all")]
-    vals = df.select(*key_cols, F.col(value).cast("double").alias("v")).where(
-        F.col("v").isNotNull() & ~F.isnan("v"))
-    k = len(probs)
+    names = groups or ["_all"]
+    keys = [*names, "part"]
+    rows = df.select(*([F.col(g) for g in groups] if groups else [F.lit(0).alias("_all")]),
+                     F.lit(0).cast("long").alias("part"), F.col(value).cast("double").alias("v"))
+    rows = rows.where(F.col("v").isNotNull() & ~F.isnan("v"))
     margin = _MARGIN / accuracy
-    edges: list[float] = []
-    for q in probs:
-        edges += [max(0.0, q - margin), min(1.0, q + margin)]
-
-    # Pass 1: row count and bracket values per group.
-    sketch = vals.groupBy(*keys).agg(
-        F.count("*").alias("n"), F.percentile_approx("v", edges, accuracy).alias("e"))
-    sketch = broadcast_if_bounded(sketch)
-
-    # Pass 2: exact ranks of the bracket ends.
-    counted = vals.join(sketch.select(*keys, "e"), keys).groupBy(*keys).agg(*[
-        agg for i in range(k) for agg in (
-            F.count_if(F.col("v") < F.col("e")[2 * i]).alias(f"b{i}"),
-            F.count_if(F.col("v") <= F.col("e")[2 * i + 1]).alias(f"u{i}"),
-        )
-    ])
-    per_q = []
-    for i, q in enumerate(probs):
-        r_lo = F.floor((F.col("n") - 1) * F.lit(q)).cast("long")
-        r_hi = F.ceil((F.col("n") - 1) * F.lit(q)).cast("long")
-        ok = (F.col(f"b{i}") <= r_lo) & (F.col(f"u{i}") > r_hi)
-        per_q.append(F.struct(
-            F.when(ok, F.col("e")[2 * i]).alias("lo"),
-            F.when(ok, F.col("e")[2 * i + 1]).alias("hi"),
-            F.when(ok, F.col(f"b{i}")).otherwise(F.lit(0)).cast("long").alias("below"),
-            r_lo.alias("r_lo"), r_hi.alias("r_hi"),
-            ((F.col("n") - 1) * F.lit(q) - r_lo).alias("frac"),
-        ))
-    brackets = broadcast_if_bounded(
-        sketch.join(counted, keys).select(*keys, "n", F.array(*per_q).alias("br")))
-
-    # Pass 3: rank the values inside each bracket.
-    def inside(i):
-        b = F.col("br")[i]
-        return (b["lo"].isNull() | (F.col("v") >= b["lo"])) & (b["hi"].isNull() | (F.col("v") <= b["hi"]))
-
-    # Plain comparisons (no lambda) keep the filter inside generated code;
-    # rows outside every bracket are dropped before the explode.
-    any_inside = inside(0)
-    for i in range(1, k):
-        any_inside = any_inside | inside(i)
-    hits = F.array(*[F.when(inside(i), F.lit(i)) for i in range(k)])
-    window_rows = (
-        vals.join(brackets.select(*keys, "br"), keys)
-        .where(any_inside)
-        .select(*keys, "v", F.explode(hits).alias("qi"))
-        .where(F.col("qi").isNotNull())
-        .groupBy(*keys, "qi", "v").agg(F.count("*").alias("c"))
-    )
-    order = Window.partitionBy(*keys, "qi").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (
-        window_rows.join(brackets, keys)
-        .withColumn("b", F.col("br")[F.col("qi")])
-        .withColumn("end", F.col("b.below") + F.sum("c").over(order))
-        .withColumn("start", F.col("end") - F.col("c"))
-    )
-
-    def at(rank):
-        return F.min(F.when((F.col("start") <= rank) & (F.col("end") > rank), F.col("v")))
-
-    picked = ranked.groupBy(*keys, "n", "qi").agg(
-        at(F.col("b.r_lo")).alias("v_lo"), at(F.col("b.r_hi")).alias("v_hi"),
-        F.first("b.frac").alias("frac"),
-    )
+    edges = [min(1.0, max(0.0, q + side)) for q in probs for side in (-margin, margin)]
+    sketch = _saved(rows.groupBy(*keys).agg(
+        F.count("*").alias("n"), F.percentile_approx("v", edges, accuracy).alias("splits")))
+    place = [(F.col("n") - 1) * F.lit(q) for q in probs]
+    # The ranks on both sides of each quantile, counted from 0.
+    ranks = F.array(*(side(p).cast("long") for p in place for side in (F.floor, F.ceil)))
+    wanted = sketch.select(*keys, F.posexplode(ranks).alias("target", "rank"))
+
+    rows, found = _split(rows, wanted, sketch.drop("n"), keys, len(edges))
+    answers = []
+    while True:
+        answers.append(found.where("low = high").select(*names, "target", F.col("low").alias("v")))
+        few = found.where((F.col("low") < F.col("high")) & (F.col("size") <= FEW_ROWS))
+        order = Window.partitionBy(*keys).orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+        counted = (
+            rows.join(broadcast_if_bounded(few.select(*keys).distinct()), keys, "left_semi")
+            .groupBy(*keys, "v").agg(F.count("*").alias("times")).withColumn("end", F.sum("times").over(order)))
+        at = (F.col("rank") < F.col("end")) & (F.col("rank") >= F.col("end") - F.col("times"))
+        answers.append(few.join(counted, keys).where(at).select(*names, "target", "v"))
+        many = found.where((F.col("low") < F.col("high")) & (F.col("size") > FEW_ROWS))
+        if many.isEmpty():
+            break
+        rows = _saved(rows.join(many.select(*keys).distinct(), keys, "left_semi"))
+        splits = rows.groupBy(*keys).agg(F.percentile_approx("v", _EVEN_SPLITS, accuracy).alias("splits"))
+        rows, found = _split(rows, many.select(*keys, "target", "rank"), _saved(splits), keys, len(_EVEN_SPLITS))
+
+    wide = reduce(DataFrame.unionByName, answers).groupBy(*names).agg(*(
+        F.max(F.when(F.col("target") == i, F.col("v"))).alias(f"v{i}") for i in range(2 * len(probs))))
+
     # Linear interpolation in the form numpy uses, from the nearer end.
-    diff = F.col("v_hi") - F.col("v_lo")
-    value_at = F.when(F.col("frac") >= 0.5, F.col("v_hi") - diff * (1 - F.col("frac"))).otherwise(
-        F.col("v_lo") + diff * F.col("frac"))
-    wide = picked.groupBy(*keys, "n").agg(*[
-        F.max(F.when(F.col("qi") == i, value_at)).alias(f"q{i}") for i in range(k)
-    ])
-    return wide.drop("_all") if not groups else wide
+    def between(i: int) -> Column:
+        low, high, share = F.col(f"v{2 * i}"), F.col(f"v{2 * i + 1}"), place[i] - F.floor(place[i])
+        return F.when(share >= 0.5, high - (high - low) * (1 - share)).otherwise(low + (high - low) * share)
+
+    out = sketch.select(*names, "n").join(wide, names)
+    return out.select(*(groups or []), "n", *(between(i).alias(f"q{i}") for i in range(len(probs))))

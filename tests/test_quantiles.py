@@ -43,3 +43,16 @@ def test_missed_brackets_are_widened(spark, monkeypatch):
     row = exact_quantiles(df, "x", PROBS, accuracy=50).first()
     assert row.n == 2000
     assert [row[f"q{i}"] for i in range(len(PROBS))] == pytest.approx(_expected(values), abs=1e-12)
+
+
+def test_large_parts_are_split_again(spark, monkeypatch):
+    # Parts of more than five rows count as large, so ranks are found over several rounds.
+    monkeypatch.setattr(quantiles, "FEW_ROWS", 5)
+    rng = random.Random(3)
+    rows = [("a", rng.gauss(0, 1)) for _ in range(3000)] + [("b", float(rng.randint(0, 9))) for _ in range(900)]
+    df = spark.createDataFrame([*rows, ("c", None)], "g string, x double")
+    found = {r.g: [r.n, *(r[f"q{i}"] for i in range(len(PROBS)))]
+             for r in exact_quantiles(df, "x", PROBS, ["g"], accuracy=30).collect()}
+    values = {g: [v for group, v in rows if group == g] for g in "ab"}
+    assert found == {g: [len(v), *(pytest.approx(q, abs=1e-12) for q in _expected(v))] for g, v in values.items()}
+    assert exact_quantiles(df.where("g = 'c'"), "x", PROBS).count() == 0
