@@ -38,12 +38,10 @@ def _saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def _part_of(splits: Column, count: int) -> Column:
-    """The number of the part that ``v`` lies in: even between two splits, odd at one."""
-    part = F.lit(0)
-    for i in range(count):
-        part = part + (F.col("v") >= splits[i]).cast("int") + (F.col("v") > splits[i]).cast("int")
-    return part
+def _part_of(count: int) -> Column:
+    """The number of the part that ``v`` lies in: even between two of the splits ``s0, s1, ...``, odd at one."""
+    return sum((F.when(F.col("v") > F.col(f"s{i}"), 2).when(F.col("v") == F.col(f"s{i}"), 1).otherwise(0)
+                for i in range(count)), F.lit(0))
 
 
 def _split(rows: DataFrame, wanted: DataFrame, sketch: DataFrame, keys: list[str],
@@ -54,8 +52,9 @@ def _split(rows: DataFrame, wanted: DataFrame, sketch: DataFrame, keys: list[str
     ranks, by their new part, with its size and its least and greatest value.  Only rows of parts that hold a
     wanted rank and more than one value are left.
     """
-    part = F.col("part") * (2 * count + 1) + _part_of(F.col("splits"), count)
-    placed = rows.join(broadcast_if_bounded(sketch), keys).withColumn("next", part).drop("splits")
+    splits = broadcast_if_bounded(sketch.select(*keys, *(F.col("splits")[i].alias(f"s{i}") for i in range(count))))
+    placed = rows.join(splits, keys).select(
+        *keys, "v", (F.col("part") * (2 * count + 1) + _part_of(count)).alias("next"))
     # A few parts for each group.
     so_far = Window.partitionBy(*keys).orderBy("next")
     sizes = placed.groupBy(*keys, "next").agg(
@@ -93,15 +92,16 @@ def exact_quantiles(df: DataFrame, value: str, probs: list[float], groups: list[
     answers = []
     while True:
         answers.append(found.where("low = high").select(*names, "target", F.col("low").alias("v")))
+        many = found.where((F.col("low") < F.col("high")) & (F.col("size") > FEW_ROWS))
+        last = many.isEmpty()
         few = found.where((F.col("low") < F.col("high")) & (F.col("size") <= FEW_ROWS))
         order = Window.partitionBy(*keys).orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+        sorted_rows = rows if last else rows.join(few.select(*keys).distinct(), keys, "left_semi")
         counted = (
-            rows.join(broadcast_if_bounded(few.select(*keys).distinct()), keys, "left_semi")
-            .groupBy(*keys, "v").agg(F.count("*").alias("times")).withColumn("end", F.sum("times").over(order)))
+            sorted_rows.groupBy(*keys, "v").agg(F.count("*").alias("times")).withColumn("end", F.sum("times").over(order)))
         at = (F.col("rank") < F.col("end")) & (F.col("rank") >= F.col("end") - F.col("times"))
         answers.append(few.join(counted, keys).where(at).select(*names, "target", "v"))
-        many = found.where((F.col("low") < F.col("high")) & (F.col("size") > FEW_ROWS))
-        if many.isEmpty():
+        if last:
             break
         rows = _saved(rows.join(many.select(*keys).distinct(), keys, "left_semi"))
         splits = rows.groupBy(*keys).agg(F.percentile_approx("v", _EVEN_SPLITS, accuracy).alias("splits"))
