@@ -203,7 +203,7 @@ def fact_checks(rows: DataFrame) -> dict[str, Column]:
     return checks
 
 
-def fact_rows(resolved: DataFrame, start_key: Column | int = 1) -> DataFrame:
+def fact_rows(resolved: DataFrame, start_key: Column | int = 1, keep: tuple[str, ...] = ()) -> DataFrame:
     """Fact rows in the declared column order, with unique ``listing_key`` values.
 
     Keys are ``start_key`` plus Spark's monotonically increasing id: unique
@@ -216,7 +216,7 @@ def fact_rows(resolved: DataFrame, start_key: Column | int = 1) -> DataFrame:
     ]
     return resolved.select(
         (start.cast("long") + F.monotonically_increasing_id()).alias("listing_key"),
-        "city_key", "room_type_key", "host_key", "day_type_key", *measures,
+        "city_key", "room_type_key", "host_key", "day_type_key", *measures, *keep,
     )
 
 
@@ -228,9 +228,9 @@ def load_fact_listings(silver: DataFrame, dims: dict[str, DataFrame], existing:
     return fact_rows(resolved, start)
 
 
-def counted_fact_listings(silver: DataFrame, dims: dict[str, DataFrame],
-                          existing: DataFrame) -> tuple[DataFrame, Callable[[], None]]:
-    """The keyed fact batch, and a check to call when it has been written.
+def counted_fact_listings(silver: DataFrame, dims: dict[str, DataFrame], existing: DataFrame,
+                          keep: tuple[str, ...] = ()) -> tuple[DataFrame, Callable[[], None]]:
+    """The keyed fact batch with the silver columns in ``keep``, and a check to call when it has been written.
 
     Violations are counted while the rows are written, so the joins run once.  The check
     raises if there were any.
@@ -245,7 +245,7 @@ def counted_fact_listings(silver: DataFrame, dims: dict[str, DataFrame],
         if bad:
             raise LoadValidationError(f"fact_listings: load refused, violations {bad}")
 
-    return fact_rows(resolved.observe(found, *counts), start), check
+    return fact_rows(resolved.observe(found, *counts), start, keep), check
 
 
 def fact_with_labels(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:

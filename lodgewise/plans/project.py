@@ -200,16 +200,18 @@ def load_dimensions(silver: DataFrame, store: Store) -> dict[str, DataFrame]:
     return {spec.name: store.read(spec.name) for spec in DIMENSIONS}
 
 
-def load_warehouse(silver: DataFrame, store: Store, fact_mode: str = "append") -> dict[str, DataFrame]:
+def load_warehouse(silver: DataFrame, store: Store, fact_mode: str = "append",
+                   keep: tuple[str, ...] = ()) -> dict[str, DataFrame]:
     """Insert new dimension members, then append (or overwrite) the fact batch.
 
-    Silver is read twice: for the dimensions and for the fact.
+    Silver is read twice: for the dimensions and for the fact.  The fact also gets the silver
+    columns in ``keep``.
     """
     dims = load_dimensions(silver, store)
     existing = store.read("fact_listings")
     if fact_mode == "overwrite":
         existing = existing.limit(0)
-    batch, check = wh.counted_fact_listings(silver, dims, existing)
+    batch, check = wh.counted_fact_listings(silver, dims, existing, keep)
     store.write(batch, "fact_listings", fact_mode, accept=check)
     return {spec.name: store.read(spec.name) for spec in GOLD_TABLES}
 

@@ -1,4 +1,4 @@
-"""Keeps a warehouse up to date: new listing files are added, country metrics brought up to date.
+"""Keeps a warehouse up to date as listing files, corrections and newer country metrics arrive.
 
 Every batch is one transaction over all tables, so readers see the warehouse before
 it or after it, and a refused batch changes nothing.
@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lodgewise.operators import warehouse as wh
 from lodgewise.plans import silver as sv
 from lodgewise.plans.project import load_warehouse, require_valid, reset_warehouse
-from lodgewise.schemas import BRONZE_SCHEMA, GOLD_TABLES, SILVER_SCHEMA
+from lodgewise.schemas import BRONZE_SCHEMA, GOLD_SPECS, GOLD_TABLES, SILVER_SCHEMA
 from lodgewise.sources.store import new_scratch
 from lodgewise.sources.versions import VersionedStore
 
@@ -25,33 +26,52 @@ def _written(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _with_file(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema, T.StructField("src_file", T.StringType())])
+
+
+def _versions(rows: DataFrame) -> DataFrame:
+    """``src_file, version``: the same for the same rows, whatever their order."""
+    line = F.xxhash64(*sorted(rows.columns)).cast("decimal(38,0)")
+    return rows.groupBy("src_file").agg(F.concat_ws(":", F.count("*"), F.sum(line)).alias("version"))
+
+
 def add_listing_files(store: VersionedStore, rows: DataFrame, lookups: sv.Lookups,
                       proxy_values: DataFrame) -> dict[str, DataFrame]:
-    """Adds the files among ``rows`` that the warehouse in ``store`` doesn't hold yet; returns gold.
+    """Brings the warehouse in ``store`` up to date with the listing files in ``rows``; returns gold.
+
+    A file is known by its ``src_file``, and all its rows come in one batch.  New files are added, a
+    file with other rows than before replaces its earlier version, and one delivered again
+    changes nothing.  Only the rows of these files are geocoded, enriched and loaded, so a batch
+    costs what its own files cost.
 
-    A file is known by its ``src_file``, and all its rows come in one batch.  Only new
-    rows are geocoded, enriched and loaded, so a batch costs what its own files cost.
-    The tables then hold what a build from all files so far gives; only surrogate keys
-    depend on the order, and keys once given stay.  A batch that breaks a rule of the
+    The tables then hold what a build from the latest version of each file gives, and in
+    ``src_file`` the file of each row; only surrogate keys depend on the order.  Dimension members
+    and their keys stay, as do the keys of facts from other files.  A batch that breaks a rule of the
     warehouse raises, and all tables stay as they were.
     """
-    gold_store = store.child("gold")
+    gold_store, origin = store.child("gold"), ("src_file",)
     with store.transaction():
         if not store.exists(FILES):
-            store.reset(FILES, rows.select("src_file").schema)
-            store.reset(BRONZE, BRONZE_SCHEMA)
-            store.reset(SILVER, SILVER_SCHEMA)
+            store.reset(FILES, _versions(rows).schema)
+            store.reset(BRONZE, _with_file(BRONZE_SCHEMA))
+            store.reset(SILVER, _with_file(SILVER_SCHEMA))
             reset_warehouse(gold_store)
-        new = _written(rows.select("src_file").distinct().join(store.read(FILES), "src_file", "left_anti"), "new-files")
+            gold_store.reset("fact_listings", _with_file(GOLD_SPECS["fact_listings"].schema))
+        new = _written(_versions(rows).join(store.read(FILES), ["src_file", "version"], "left_anti"), "new-files")
         if new.isEmpty():
             return {spec.name: gold_store.read(spec.name) for spec in GOLD_TABLES}
+        files = new.select("src_file")
+        if not store.read(FILES).join(files, "src_file", "left_semi").isEmpty():
+            for place, table in ((store, FILES), (store, BRONZE), (store, SILVER), (gold_store, "fact_listings")):
+                place.remove(table, files)
         store.write(new, FILES, "append")
-        store.write(sv.bronze_from_rows(rows.join(new, "src_file", "left_semi")).select(*BRONZE_SCHEMA.names),
-                    BRONZE, "append")
+        landed = rows.join(files, "src_file", "left_semi")
+        store.write(sv.bronze_from_rows(landed, list(origin)).select(*BRONZE_SCHEMA.names, *origin), BRONZE, "append")
         bronze = store.read_latest(BRONZE)
         located = _written(sv.located_points(bronze, lookups), "located")
-        store.write(sv.silver_master(bronze, located, lookups, proxy_values), SILVER, "append")
-        gold = load_warehouse(store.read_latest(SILVER), gold_store)
+        store.write(sv.silver_master(bronze, located, lookups, proxy_values, origin), SILVER, "append")
+        gold = load_warehouse(store.read_latest(SILVER), gold_store, keep=origin)
         # Earlier facts were checked with their own batch, and new keys start above theirs.
         require_valid(gold | {"fact_listings": gold_store.read_latest("fact_listings")})
         return gold

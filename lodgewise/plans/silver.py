@@ -59,17 +59,17 @@ def enriched_rows(geocoded: DataFrame, lookups: Lookups) -> DataFrame:
     return enrichment.enrich_listings(geocoded, metrics)
 
 
-def to_silver(filled: DataFrame) -> DataFrame:
-    """The 28 silver columns, with the warehouse's spelling of four metric names."""
+def to_silver(filled: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The 28 silver columns, with the warehouse's spelling of four metric names, and those in ``keep``."""
     renamed = filled.withColumnsRenamed({m: SILVER_METRIC_NAMES[m] for m in METRICS})
-    return renamed.select(*SILVER_COLUMNS)
+    return renamed.select(*SILVER_COLUMNS, *keep)
 
 
 def silver_master(bronze: DataFrame, located: DataFrame, lookups: Lookups,
-                  values: DataFrame) -> DataFrame:
-    """Silver rows: bronze columns, city, country and backfilled metrics."""
+                  values: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Silver rows: bronze columns, city, country and backfilled metrics, and those in ``keep``."""
     enriched = enriched_rows(geocode_rows(bronze, located), lookups)
-    return to_silver(enrichment.proxy_backfill(enriched, values))
+    return to_silver(enrichment.proxy_backfill(enriched, values), keep)
 
 
 def bronze_from_rows(listing_rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
