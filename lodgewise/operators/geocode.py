@@ -119,6 +119,19 @@ def nearest_place(points: DataFrame, places: DataFrame, lat: str = "lat", lng: s
     return out.select("lat", "lng", "place_id", "place_name", "cc", "distance_deg")
 
 
+def with_signed_zeros(near: DataFrame, points: DataFrame) -> DataFrame:
+    """``near`` with a row of its own for each sign of zero among the coordinates of ``points``.
+
+    Spark groups and joins 0.0 and -0.0 as one value; exports that compare bits tell them apart.
+    """
+    zero = (F.col("lat") == 0) | (F.col("lng") == 0)
+    signs = points.where(zero).select("lat", "lng", *(
+        ((F.col(c) == 0) & F.col(c).cast("string").startswith("-")).alias(f"minus_{c}") for c in ("lat", "lng"))).distinct()
+    signed = near.where(zero).join(signs, ["lat", "lng"]).withColumns({
+        c: F.when(F.col(f"minus_{c}"), F.lit(-0.0)).otherwise(F.col(c) + F.lit(0.0)) for c in ("lat", "lng")})
+    return near.where(~zero).unionByName(signed.select(*near.columns))
+
+
 def country_name_lookup(places: DataFrame, codes: DataFrame) -> DataFrame:
     """``place_id, cc, country`` for every place; fails on an unknown or ambiguous code.
 

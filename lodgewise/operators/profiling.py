@@ -205,6 +205,19 @@ def global_means(metrics: DataFrame) -> DataFrame:
     )
 
 
+def countries_by_gdp(metrics: DataFrame) -> DataFrame:
+    """Mean GDP per capita and rank of each country, richest first; equal means share a rank.
+
+    A country without a figure comes last and has no rank.
+    """
+    means = metrics.where(F.col("country").isNotNull()).groupBy("country").agg(
+        F.avg("gdp_per_capita").alias("mean_gdp_per_capita"))
+    # One row for each country, so a single ordered window will do.
+    rank = F.rank().over(Window.orderBy(F.col("mean_gdp_per_capita").desc_nulls_last())).cast("long")
+    return means.withColumn("gdp_rank", F.when(F.col("mean_gdp_per_capita").isNotNull(), rank)).orderBy(
+        F.col("mean_gdp_per_capita").desc_nulls_last(), "country")
+
+
 def ranked_country_means(metrics: DataFrame) -> DataFrame:
     return (
         metrics.where(F.col("country").isNotNull()).groupBy("country")

@@ -54,7 +54,7 @@ def ingest_metric_csvs(spark: SparkSession, cost_file: str, wellbeing_file: str,
 def nearest_place(spark: SparkSession, folder: str) -> DataFrame:
     """Nearest gazetteer place of every distinct listing coordinate pair."""
     rows = inputs.listing_rows(spark, folder)
-    return geocode.nearest_place(rows, inputs.places(spark, folder))
+    return geocode.with_signed_zeros(geocode.nearest_place(rows, inputs.places(spark, folder)), rows)
 
 
 def country_name_lookup(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,6 +106,22 @@ def ranked_country_means(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.ranked_country_means(merge_country_metrics(spark, folder))
 
 
+def countries_ranked_by_gdp(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.countries_by_gdp(merge_country_metrics(spark, folder))
+
+
+def happiness_vs_cost_of_living(spark: SparkSession, folder: str) -> DataFrame:
+    """Correlation of the wellbeing score with each other metric, every country counted once."""
+    return happiness_correlations(merge_country_metrics(spark, folder))
+
+
+def happiness_correlations(metrics: DataFrame) -> DataFrame:
+    others = [m for m in METRICS if m != "happiness_score"]
+    once = metrics.where(F.col("country").isNotNull()).groupBy("country").agg(*(F.avg(m).alias(m) for m in METRICS))
+    return correlation_matrix(once, ["happiness_score", *others]).where("feature_a = 'happiness_score'").select(
+        F.col("feature_b").alias("metric"), F.col("rows").alias("countries"), "correlation")
+
+
 def enrich_listings(spark: SparkSession, folder: str) -> DataFrame:
     p = _project(spark, folder)
     return p.enriched(["src_file", "row_index"]).select(

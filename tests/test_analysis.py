@@ -5,7 +5,10 @@ import numpy as np
 import pytest
 
 from lodgewise.operators.correlation import correlation_matrix
+from lodgewise.operators.geocode import nearest_place, with_signed_zeros
 from lodgewise.operators.page_metrics import metric_drift
+from lodgewise.operators.profiling import countries_by_gdp
+from lodgewise.plans.jobs import happiness_correlations
 from lodgewise.plans.models import HEDONIC_TERMS, fit_hedonic, with_expected_prices
 
 
@@ -61,3 +64,26 @@ def test_drift_follows_fetch_times(spark):
         ("chile", "rent", 2, day(1), 0.0, day(2), 3.0, 3.0, None, 0.0, 3.0, 3.0),
         ("chile", "score", 1, day(1), 6.0, day(1), 6.0, 0.0, 0.0, 6.0, 6.0, None),
         ("peru", "rent", 4, day(1), 8.0, day(7), 5.0, -3.0, -0.375, 4.0, 10.0, 6.0)]
+
+
+def test_country_metrics_count_each_country_once(spark):
+    rows = [("a", 1.0, 5.0, 2.0), ("a", 3.0, 5.0, None), ("b", 4.0, 6.0, 2.0), ("c", 9.0, 9.0, 1.0),
+            ("d", None, 1.0, None), (None, 0.0, 0.0, 9.0)]
+    metrics = spark.createDataFrame(
+        [(c, rent, rent, 7.0, None, score, gdp) for c, rent, score, gdp in rows],
+        "country string, cost_of_living_index double, rent_index double, groceries_index double, "
+        "restaurant_price_index double, happiness_score double, gdp_per_capita double")
+    assert [tuple(r) for r in countries_by_gdp(metrics).collect()] == [("a", 2.0, 1), ("b", 2.0, 1), ("c", 1.0, 3), ("d", None, None)]
+    rent = round(float(np.corrcoef([2, 4, 9], [5, 6, 9])[0, 1]), 3)
+    gdp = round(float(np.corrcoef([2, 2, 1], [5, 6, 9])[0, 1]), 3)
+    assert {tuple(r) for r in happiness_correlations(metrics).collect()} == {
+        ("cost_of_living_index", 3, rent), ("rent_index", 3, rent), ("groceries_index", 4, None),
+        ("restaurant_price_index", 0, None), ("gdp_per_capita", 3, gdp)}
+
+
+def test_both_zeros_have_their_own_row(spark):
+    points = spark.createDataFrame([(0.0, 5.0), (-0.0, 5.0), (-0.0, -0.0), (-0.0, 5.0), (1.0, 2.0), (None, 0.0)], "lat double, lng double")
+    places = spark.createDataFrame([(1, "x", "XX", 0.0, 4.0)], "place_id long, name string, cc string, lat double, lng double")
+    found = with_signed_zeros(nearest_place(points, places), points).collect()
+    assert sorted(str((r.lat, r.lng, r.place_id)) for r in found) == sorted(
+        ["(0.0, 5.0, 1)", "(-0.0, 5.0, 1)", "(-0.0, -0.0, 1)", "(1.0, 2.0, 1)"])
