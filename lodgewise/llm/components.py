@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import gc
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgewise.sources.store import shared_root
@@ -11,7 +13,19 @@ from lodgewise.sources.store import shared_root
 def saved(df: DataFrame) -> DataFrame:
     """The rows written to the shared checkpoint folder and read from there from now on."""
     shared_root(df.sparkSession)
-    return df.checkpoint()
+    rows = df.checkpoint()
+    release(df.sparkSession)
+    return rows
+
+
+def release(spark: SparkSession) -> None:
+    """Lets Spark delete the shuffle files of tables that nothing refers to any more.
+
+    Spark does so only when its driver collects garbage, which a long chain of
+    small jobs rarely causes, so files would pile up on the executors' disks.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
 
 
 def components(links: DataFrame) -> DataFrame:

@@ -175,9 +175,10 @@ def _possible(pairs: DataFrame, percent: int) -> DataFrame:
 def _rare_pairs(members: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Every pair of different components among ``members(doc, component)`` that may be linked.
 
-    All shingles are put in one order, those that few members hold first.  Two
-    similar sets then share one of the first shingles of each, so members that
-    only have common passages in common are never paired.
+    All shingles are put in one order: those of a single component first, then
+    those that few members hold.  Two similar sets then share one of the first
+    shingles of each, so members that only have common passages in common are
+    never paired.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,14 +193,16 @@ def _rare_pairs(members: DataFrame, docs: DataFrame, size: int, percent: int) ->
              .join(members.distinct().withColumnRenamed("doc", "doc_id"), "doc_id")
              .select(F.col("doc_id").alias("doc"), "text", "component"))
     shingles = saved(texts.mapInArrow(run, "doc long, component long, size long, shingle long"))
-    holders = shingles.groupBy("shingle").agg(F.count("*").alias("holders"))
-    place = F.row_number().over(Window.partitionBy("doc").orderBy("holders", "shingle"))
+    holders = shingles.groupBy("shingle").agg(
+        F.count("*").alias("holders"), F.min("component").alias("low"), F.max("component").alias("high")
+    ).where("low < high").select("shingle", "holders")
     # From the first shingle they share on, similar sets x and y must have room for all they
     # share: p / (1 + p) of both sizes, so p of the larger set and 2p / (1 + p) of the smaller.
-    room = F.col("size") - F.col("place") + 1
+    # Room is the number of shingles from there to the end, so those of one component needn't be ranked.
+    room = F.row_number().over(Window.partitionBy("doc").orderBy(F.desc("holders"), F.desc("shingle")))
     first = saved(
-        shingles.join(holders, "shingle").withColumn("place", place).withColumn("room", room)
-        .where((F.col("room") * 100 >= F.col("size") * percent) & (F.col("holders") > 1))
+        shingles.join(holders, "shingle").withColumn("room", room)
+        .where(F.col("room") * 100 >= F.col("size") * percent)
         .select("shingle", "doc", "component", "size", "room"))
     larger = first.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("doc", "component", "size", "room")))
     return _possible(
