@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgewise.llm import near_duplicates, packing, quality_rules, repeated_passages, secrets
+from lodgewise.llm.components import release
 from lodgewise.sources.store import new_scratch
 
 
@@ -55,4 +56,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         path = new_scratch(spark, name)
         stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
+        release(spark)
     return docs
