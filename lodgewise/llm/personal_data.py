@@ -13,6 +13,7 @@ import re
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -77,7 +78,10 @@ LOOK_ALIKES = dict(zip("авеіјкмнорсѕтухАВЕІЈКМНОРСЅТ
                        "abeijkmhopcstyxABEIJKMHOPCSTYXaoivABEZHIKMNOPTYX"))
 
 _DIGIT = "|".join(SPELLED_DIGITS)
-_DIGIT_RUN = re.compile(rf"\b(?:plus[ -]+)?(?:{_DIGIT})(?:[ ,-]+(?:{_DIGIT}|dot))" r"{6,}\b", re.I)
+# Spelled digits, perhaps among written ones: seven digits and points at least, a word among them.
+_DIGIT_RUN = re.compile(rf"(?:\+|\bplus[ -]+|\b)(?:(?:{_DIGIT})\b|[0-9]++)"
+                        rf"(?:[ ,().-]{{1,3}}(?:(?:{_DIGIT}|dot)\b|[0-9]++))++", re.I)
+_DIGIT_PART = re.compile(rf"{_DIGIT}|dot|[0-9]", re.I)
 _AT = r"(?: *[\[({<] *(?:at|@) *[\])}>] *| +at +)"
 _DOT = r"(?: *[\[({<] *(?:dot|\.) *[\])}>] *| +dot +)"
 _SIGN = re.compile(r" *[\[({<] *(?:at|@) *[\])}>] *| +at(?= )|@", re.I)
@@ -95,34 +99,40 @@ TOP_DOMAINS = frozenset(
     "mx my mz na nc ne nf ng ni nl no np nr nu nz om pa pe pf pg ph pk pl pm pn pr ps pt pw py qa re ro rs ru rw sa sb "
     "sc sd se sg sh si sk sl sm sn so sr ss st su sv sx sy sz tc td tf tg th tj tk tl tm tn to tr tt tv tw tz ua ug uk "
     "us uy uz va vc ve vg vi vn vu wf ws ye yt za zm zw".split())
-# After a plain point these end file names more often ("look at main.py").
-_FILE_ENDINGS = frozenset("cc md mm mk ml pm ps py rs sh so".split())
-_ODD = re.compile("[" + "".join(LOOK_ALIKES) + "！-～‐-―​-‍⁠﻿]")
+_ODD = re.compile("[" + "".join(LOOK_ALIKES) + "！-～‐-―​-‍⁠﻿٠-٩۰-۹\U0001D400-\U0001D7FF]")
+# Long dashes join numbers, but end an address.
+_CHARACTER = r"(?P<dash>(?<=[0-9 )])[‐-―](?=[0-9 (]))|(?P<one>.)"
 _RULES = re.compile(rf"(?P<digit>\b(?:{_DIGIT})\b[ ,-]*)|(?P<plus>\bplus\b[ -]*)|(?P<at>{_AT})|(?P<dot>{_DOT}|[ ,-]*\bdot\b[ ,-]*)"
-                    r"|(?P<one>.)", re.I | re.S)
+                    rf"|{_CHARACTER}", re.I | re.S)
+_CHARACTERS = re.compile(_CHARACTER, re.S)
 
 
 def _plain_character(c: str) -> str:
     if c in LOOK_ALIKES:
         return LOOK_ALIKES[c]
-    if "‐" <= c <= "―":
-        return "-"
     if c in "​‌‍⁠﻿":
         return ""
-    return unicodedata.normalize("NFKC", c) if "！" <= c <= "～" else c
+    if "٠" <= c <= "٩" or "۰" <= c <= "۹":
+        return str(unicodedata.decimal(c))
+    return unicodedata.normalize("NFKC", c) if "！" <= c <= "～" or c >= "\U0001D400" else c
 
 
-def rewritten(text: str, start: int, end: int) -> tuple[str, list[int], list[int]]:
-    """A stretch of text without its disguises, and for each character the source it stands for."""
+def rewritten(text: str, start: int, end: int, spoken: bool = True) -> tuple[str, list[int], list[int]]:
+    """A stretch of text without its disguises, and for each character the source it stands for.
+
+    Words such as "at" and "two" are only rewritten where the stretch is ``spoken``.
+    """
     out, firsts, lasts = [], [], []
-    for match in _RULES.finditer(text, start, end):
-        if match["one"]:
+    for match in (_RULES if spoken else _CHARACTERS).finditer(text, start, end):
+        if match["dash"]:
+            plain = "-"
+        elif match["one"]:
             plain = _plain_character(match["one"])
         elif match["digit"]:
             plain = SPELLED_DIGITS[match["digit"].rstrip(" ,-").lower()]
         else:
             plain = "+" if match["plus"] else "@" if match["at"] else "."
-        word = match[0].rstrip(" ,-") if match["digit"] else match[0]
+        word = match[0].rstrip(" ,-") if spoken and match["digit"] else match[0]
         for c in plain:
             out.append(c)
             firsts.append(match.start())
@@ -130,14 +140,20 @@ def rewritten(text: str, start: int, end: int) -> tuple[str, list[int], list[int
     return "".join(out), firsts, lasts
 
 
-def _disguised(text: str) -> list[tuple[int, int]]:
-    """Stretches that may hold disguised data, merged where they touch."""
-    found = [m.span() for m in _DIGIT_RUN.finditer(text)]
-    found += _addresses(text)
+def _disguised(text: str) -> Iterator[tuple[int, int, bool]]:
+    """Stretches that may hold disguised data, and whether the disguise is in words."""
+    numbers = [m.span() for m in _DIGIT_RUN.finditer(text)
+               if not m[0].isdecimal() and len(_DIGIT_PART.findall(m[0])) >= 7 and re.search("[a-z]", m[0], re.I)]
+    yield from ((*span, True) for span in _merged([*numbers, *_addresses(text)]))
     if not text.isascii():
-        found += [(max(0, m.start() - 64), min(len(text), m.end() + 64)) for m in _ODD.finditer(text)]
+        odd = [(max(0, m.start() - 64), min(len(text), m.end() + 64)) for m in _ODD.finditer(text)]
+        yield from ((*span, False) for span in _merged(odd))
+
+
+def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The spans in order, joined where they touch."""
     merged: list[tuple[int, int]] = []
-    for start, end in sorted(found):
+    for start, end in sorted(spans):
         if merged and start <= merged[-1][1]:
             merged[-1] = (merged[-1][0], max(end, merged[-1][1]))
         else:
@@ -146,7 +162,11 @@ def _disguised(text: str) -> list[tuple[int, int]]:
 
 
 def _addresses(text: str) -> Iterator[tuple[int, int]]:
-    """Disguised addresses, read outwards from each "at" or at sign."""
+    """Disguised addresses, read outwards from each "at" or at sign.
+
+    A bare "at" before a plain site name is ordinary English ("more at
+    example.com"), so it counts only where a point is disguised too.
+    """
     for sign in _SIGN.finditer(text):
         site = _SITE.match(text, sign.end())
         name = site and _NAME.search(text, max(0, sign.start() - 200), sign.start())
@@ -157,24 +177,22 @@ def _addresses(text: str) -> Iterator[tuple[int, int]]:
         if sign[0].strip().lower() != "at" or re.search(r"[\[({<]", site[0]):
             known = len(ending) > 1 and not ending.isdecimal()
         else:
-            known = ending in TOP_DOMAINS and (" dot " in site[0].lower() or ending not in _FILE_ENDINGS)
+            known = ending in TOP_DOMAINS and " dot " in (name[0] + site[0]).lower()
         if known:
             yield name.start(), site.end()
 
 
 def personal_spans(text: str) -> list[tuple[str, int, int]]:
-    """Plain spans, then disguised ones (``hidden_email`` and so on) that touch none of them."""
+    """Plain spans, then disguised ones (``hidden_email`` and so on) that no plain one covers whole."""
     spans = plain_spans(text)
     taken = sorted((start, end) for _, start, end in spans)
-    hidden = []
-    for start, end in _disguised(text):
-        plain, firsts, lasts = rewritten(text, start, end)
+    starts, reach = [start for start, _ in taken], [0, *accumulate((end for _, end in taken), max)]
+    hidden = set()
+    for start, end, spoken in _disguised(text):
+        plain, firsts, lasts = rewritten(text, start, end, spoken)
         for kind, a, b in plain_spans(plain):
-            span = firsts[a], lasts[b - 1]
-            before = bisect_right(taken, span) - 1
-            around = taken[max(before, 0):before + 2]
-            if not any(x < span[1] and span[0] < y for x, y in around):
-                hidden.append((HIDDEN + kind, *span))
+            if reach[bisect_right(starts, firsts[a])] < lasts[b - 1]:
+                hidden.add((HIDDEN + kind, firsts[a], lasts[b - 1]))
     return spans + sorted(hidden, key=lambda s: (KINDS.index(s[0].removeprefix(HIDDEN)), s[1]))
 
 
