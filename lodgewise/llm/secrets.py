@@ -30,7 +30,7 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 
 # One assignment: a name, perhaps its type, an operator and a value of literals or names joined by plus signs.
-_TERM = r"""(?:"(?:[^"\\\n]|\\.)*+"|'(?:[^'\\\n]|\\.)*+'|[^\s"',;(){}\[\]+]++)"""
+_TERM = r"""(?:\"{3}(?:[^"\\]|\\.|"(?!""))*+\"{3}|'{3}(?:[^'\\]|\\.|'(?!''))*+'{3}|"(?:[^"\\\n]|\\.)*+"|'(?:[^'\\\n]|\\.)*+'|[^\s"',;(){}\[\]+]++)"""
 _INNER = r"""[\w.,:|&*?'" \t-]*+"""
 _TYPE = (r"""(?:&(?:'\w++[ \t]++)?+(?:mut[ \t]++)?+)?+(?:[\w.:]++|"[\w.]++"|'[\w.]++')"""
          rf"(?:<{_INNER}(?:<{_INNER}>{_INNER})*+>|\[{_INNER}(?:\[{_INNER}\]{_INNER})*+\])*+[?!*]*+")
@@ -41,20 +41,31 @@ ASSIGNMENT = re.compile(
     r"""(?<![\w.$-])([A-Za-z_$][\w.$-]*+)["']?""" + _TYPED + r"""[ \t]*+(?::=|=>|[:=])[ \t]*+(""" + _TERM
     + r"""(?:[ \t]*+\+[ \t]*+""" + _TERM + r")*+)", re.A)
 TERM = re.compile(_TERM)
+# Pairs without an operator: the first two arguments of a call, and an element of XML.
+ARGUMENTS = re.compile(r"""[\w\])]\([ \t]*+["']([\w.-]++)["'][ \t]*+,[ \t]*+("(?:[^"\\\n]|\\.)*+"|'(?:[^'\\\n]|\\.)*+')""", re.A)
+ELEMENT = re.compile(r"<([A-Za-z_][\w.:-]*+)>([^<>\n]++|<[^<>\n/]++>)</", re.A)
 _NAME_PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 # How sensitive a word in a name is; the words of a name add up.
 NAME_WEIGHTS = {
     "password": 3, "passwd": 3, "pwd": 3, "passphrase": 3, "secret": 3, "credential": 3, "credentials": 3,
     "token": 2, "auth": 1, "private": 1, "access": 1, "api": 1, "signing": 1, "encryption": 1, "key": 1, "pass": 2,
 }
-_PLACEHOLDER = re.compile(r"^(?:\$|<|\{|%)|^(?:changeme|example|placeholder|redacted|none|null|true|false)$", re.I)
+# Words that also count at the end of a longer one, as in PGPASSWORD.
+_ENDINGS = ("password", "passwd", "passphrase", "secret", "credential", "credentials", "token")
+# Variables, templates such as <your-key> or {{ key }}, and words that stand for a value.
+_PLACEHOLDER = re.compile(
+    r"^(?:\$[{(]|\$(?:[A-Z_][A-Z0-9_]*|[a-z_]+)$|<[A-Za-z _-]+(?:>|$)|\{+[A-Za-z _.-]+(?:\}|$)|%(?:\(|[A-Za-z_]+%?$))"
+    r"|^(?i:changeme|example|placeholder|redacted|none|null|true|false)$")
 # As many characters as tell a placeholder from a longer value.
 _HEAD = 12
 MIN_SCORE = 4.0
 
 
 def _name_score(name: str) -> int:
-    return sum(NAME_WEIGHTS.get(part.lower(), 0) for part in _NAME_PARTS.findall(name))
+    score = 0
+    for part in map(str.lower, _NAME_PARTS.findall(name)):
+        score += NAME_WEIGHTS.get(part) or max((NAME_WEIGHTS[end] for end in _ENDINGS if part.endswith(end)), default=0)
+    return score
 
 
 class _Value:
@@ -96,11 +107,15 @@ class _Value:
                     yield value.span
 
 
-def _value_score(value: _Value) -> float:
-    """Between 0 and 3: the bits of entropy in a character, less for values without digits."""
+def _value_score(value: _Value, name: str) -> float:
+    """Between 0 and 3: the bits of entropy in a character, less for values without digits.
+
+    Values with spaces are prose, except for a passphrase with a digit.
+    """
     counts = value.counts
     size = sum(counts.values())
-    if size < 6 or " " in counts or len({c.lower() for c in counts}) == 1 or _PLACEHOLDER.search(value.head):
+    phrase = "passphrase" in name.lower() and any(digit in counts for digit in "0123456789")
+    if size < 6 or " " in counts and not phrase or len({c.lower() for c in counts}) == 1 or _PLACEHOLDER.search(value.head):
         return -10.0
     shares = [n / size for n in counts.values()]
     bits = -sum(share * math.log2(share) for share in shares if share)
@@ -115,23 +130,32 @@ def assigned_literals(text: str) -> list[tuple[int, int]]:
         parts = []
         for term in TERM.finditer(text, match.start(2), match.end(2)):
             if term[0][0] in "\"'":
-                parts.append(_Value((term.start() + 1, term.end() - 1)))
+                quotes = 3 if len(term[0]) >= 6 and term[0][:3] in ('"""', "'''") else 1
+                parts.append(_Value((term.start() + quotes, term.end() - quotes)))
             else:
                 parts.append(known.get(term[0]) or _Value(term.span()))
         parts = tuple(dict.fromkeys(parts))
         value = known[match[1]] = parts[0] if len(parts) == 1 else _Value(None, parts)
-        sensitive = _name_score(match[1])
-        if sensitive >= 2:
-            value.read(text)
-            if sensitive + _value_score(value) >= MIN_SCORE:
-                found.update(value.take())
+        found.update(_sensitive(text, match[1], value))
+    for pairs, quotes in ((ARGUMENTS, 1), (ELEMENT, 0)):
+        for match in pairs.finditer(text):
+            found.update(_sensitive(text, match[1], _Value((match.start(2) + quotes, match.end(2) - quotes))))
     return sorted(found)
 
 
+def _sensitive(text: str, name: str, value: _Value) -> Iterator[tuple[int, int]]:
+    """The spans of the value's literals if name and value together look like a secret."""
+    weight = _name_score(name)
+    if weight >= 2:
+        value.read(text)
+        if weight + _value_score(value, name) >= MIN_SCORE:
+            yield from value.take()
+
+
 def secret_spans(text: str) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` by start, then by the order of ``KINDS``; offsets in code points."""
     spans = []
-    assigns = "=" in text or ":" in text
+    assigns = any(mark in text for mark in ("=", ":", "(", "</"))
     if assigns:
         spans += [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     if "AKIA" in text:
