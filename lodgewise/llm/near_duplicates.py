@@ -292,7 +292,11 @@ def keep_one_of_each_group(docs: DataFrame, shingle_words: int = 5,
                            percent: int = SIMILAR_PERCENT) -> DataFrame:
     """The documents without near-duplicates of a smaller ``doc_id``, with all their columns.
 
-    Documents without ``doc_id`` stay.
+    Documents without ``doc_id`` stay.  Of rows with the same ``doc_id`` and
+    text one stays, so a table loaded twice gives its documents once.
     """
-    dropped = near_duplicate_groups(docs, shingle_words, percent).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    rows = near_duplicate_groups(docs, shingle_words, percent).where("doc_id is not null").groupBy("doc_id")
+    special = saved(rows.agg(F.every("kept").alias("kept"), F.count("*").alias("n")).where("not kept or n > 1"))
+    repeated = docs.join(special.where("kept").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return (docs.join(special.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+            .unionByName(repeated.select(*docs.columns)))

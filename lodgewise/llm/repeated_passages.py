@@ -229,8 +229,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     ``kept`` (binary) holds the bytes outside all repeated spans, ``n_removed``
     how many bytes those cover, and ``n_spans`` how many separate runs they
     form.  Texts are judged as given, not by what is left of others.  A null
-    text has an empty ``kept``.
+    text has an empty ``kept``.  Columns of these names in ``docs`` are replaced.
     """
+    docs = docs.drop("kept", "n_removed", "n_spans")
     schema = T.StructType(list(docs.schema.fields)).add("n_removed", "long").add("n_spans", "long").add("kept", "binary")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
