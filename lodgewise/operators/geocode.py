@@ -168,3 +168,17 @@ def attach_places(rows: DataFrame, located: DataFrame) -> DataFrame:
     )
     cond = (F.col("lat") == F.col("_glat")) & (F.col("lng") == F.col("_glng"))
     return rows.join(keyed, cond, "left").drop("_glat", "_glng")
+
+
+def moved_listings(rows: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """How many ``rows`` moved from one place to another between two results of ``geocode_points``."""
+    def named(located: DataFrame, side: str) -> DataFrame:
+        return located.select("lat", "lng", F.col("place_id").alias(f"{side}_place_id"),
+                              F.col("place_name").alias(f"{side}_city"), F.col("country").alias(f"{side}_country"))
+
+    moved = named(before, "from").join(named(after, "to"), ["lat", "lng"]).where(
+        ~F.col("from_place_id").eqNullSafe(F.col("to_place_id")))
+    repeats = rows.groupBy("lat", "lng").agg(F.count("*").alias("n"))
+    return moved.join(repeats, ["lat", "lng"]).groupBy(
+        "from_place_id", "to_place_id", "from_city", "from_country", "to_city", "to_country"
+    ).agg(F.sum("n").alias("moved_rows"))

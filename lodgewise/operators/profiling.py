@@ -267,9 +267,16 @@ def listing_quality_by_file(listing_rows: DataFrame) -> DataFrame:
     Identical rows are first collapsed with their multiplicity, so each file's
     audit is one aggregate over (file, row content) groups.
     """
-    content = [c for c in listing_rows.columns]
-    groups = listing_rows.groupBy(*content).agg(F.count("*").alias("k"))
+    return quality_of_groups(row_groups(listing_rows))
 
+
+def row_groups(rows: DataFrame) -> DataFrame:
+    """Each different row once, with the number of times ``k`` that it occurs."""
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("k"))
+
+
+def quality_of_groups(groups: DataFrame) -> DataFrame:
+    """The audit of ``listing_quality_by_file`` from the rows' groups."""
     def rows_where(cond):
         return F.sum(F.when(cond, F.col("k")).otherwise(0))
 

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from lodgewise.operators import enrichment, geocode, page_metrics, profiling, reports
 from lodgewise.operators import warehouse as wh
+from lodgewise.operators import listing_files_compared as compared
+from lodgewise.operators.best_value import best_value_listings as best_value
 from lodgewise.operators.correlation import correlation_matrix
 from lodgewise.plans import refresh
 from lodgewise.plans import silver as sv
@@ -310,6 +312,22 @@ def listing_quality_by_file(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.listing_quality_by_file(inputs.listing_rows(spark, folder))
 
 
+def listing_file_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the values of each listing file lie from those of all other files."""
+    return compared.listing_file_drift(inputs.listing_rows(spark, folder))
+
+
+def repair_listing_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the listing rows with exchanged coordinates and variants of room-type labels put right."""
+    store = VersionedStore(spark, new_scratch(spark, "repaired"))
+    return store.write(compared.repair_listing_rows(inputs.listing_rows(spark, folder)), "repaired_listings")
+
+
+def best_value_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """The listings of each file and room type that no other one beats in every respect."""
+    return best_value(inputs.listing_rows(spark, folder))
+
+
 # ---- gold loads -------------------------------------------------------------------------------
 
 def _dimension_job(spark: SparkSession, folder: str, table: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lodgewise.operators import geocode
 from lodgewise.operators import warehouse as wh
 from lodgewise.plans import silver as sv
 from lodgewise.plans.project import load_warehouse, require_valid, reset_warehouse
@@ -77,6 +78,25 @@ def add_listing_files(store: VersionedStore, rows: DataFrame, lookups: sv.Lookup
         return gold
 
 
+def update_gazetteer(store: VersionedStore, old_places: DataFrame, lookups: sv.Lookups,
+                     proxy_values: DataFrame) -> DataFrame:
+    """Brings the warehouse in ``store`` from the gazetteer ``old_places`` to the one in ``lookups``.
+
+    Silver and the facts then hold what a build with the new gazetteer gives.  Dimension members
+    stay with their keys, and new ones are added.  An update that breaks a rule of the warehouse
+    raises, and all tables stay as they were.  Returns the number of listing rows that moved
+    between each two places.
+    """
+    gold_store, origin = store.child("gold"), ("src_file",)
+    bronze = store.read(BRONZE)
+    before = _written(geocode.geocode_points(bronze, old_places, lookups.codes), "located-before")
+    located = _written(sv.located_points(bronze, lookups), "located")
+    with store.transaction():
+        silver = store.write(sv.silver_master(bronze, located, lookups, proxy_values, origin), SILVER)
+        require_valid(load_warehouse(silver, gold_store, "overwrite", keep=origin))
+    return geocode.moved_listings(bronze, before, located)
+
+
 def refresh_countries(store: VersionedStore, latest: DataFrame) -> DataFrame:
     """Brings the metrics of ``dim_country`` in ``store`` up to the ``latest`` values from the pages.
 

@@ -7,11 +7,10 @@ file, columns matched by name); day type is tagged from the landed path.
 
 * ``ingest_stream`` appends to the bronze table through the file sink,
   which commits each micro-batch exactly once.
-* ``quality_stream`` and ``city_price_stream`` compute per-batch results in
+* ``quality_stream`` and ``city_price_stream`` compute per-batch parts in
   ``foreachBatch`` and write them under the batch id, overwriting any
-  earlier attempt of the same batch, so a replayed batch is harmless.  A
-  file always lies within a single micro-batch, so per-file audits are
-  complete; the city prices are summed over the batches after each run.
+  earlier attempt of the same batch, so a replayed batch is harmless.  The
+  parts of all batches are summed after each run.
 * ``page_metric_stream`` merges each batch's extracted metric values into
   the current-value table; the merge keeps the newest value per key, so
   late pages and replays leave it unchanged.
@@ -67,16 +66,24 @@ def ingest_stream(spark: SparkSession, landing: str, bronze_path: str, checkpoin
 
 def quality_stream(spark: SparkSession, landing: str, store: TableStore, checkpoint: str,
                    max_files: int | None = None) -> None:
-    """Per-file quality audit of newly landed files, one folder per micro-batch."""
-    def audit(batch: DataFrame, batch_id: int) -> None:
-        store.write(profiling.listing_quality_by_file(batch), f"batches/batch_id={batch_id}")
+    """Bring the per-file quality audit up to date with newly landed files.
+
+    Each batch leaves its rows' groups.  The audit is written anew from all of them at the end, so
+    a source file may land in several parts, and repeats across parts are found.
+    """
+    def groups(batch: DataFrame, batch_id: int) -> None:
+        store.write(profiling.row_groups(batch.select(*LANDED_SCHEMA.names)), f"groups/batch_id={batch_id}")
 
     rows = _listing_source(spark, landing, max_files)
-    _run(rows.writeStream.foreachBatch(audit).option("checkpointLocation", checkpoint))
+    _run(rows.writeStream.foreachBatch(groups).option("checkpointLocation", checkpoint))
+    if store.exists("groups"):
+        all_groups = store.read("groups").groupBy(*LANDED_SCHEMA.names).agg(F.sum("k").alias("k"))
+        store.write(profiling.quality_of_groups(all_groups), "file_quality")
 
 
 def read_quality(store: TableStore) -> DataFrame:
-    return store.read("batches").drop("batch_id")
+    """The audit over all batches so far."""
+    return store.read("file_quality")
 
 
 def city_price_stream(spark: SparkSession, landing: str, places: DataFrame, codes: DataFrame,
