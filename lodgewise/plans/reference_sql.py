@@ -10,6 +10,7 @@ read the loaded warehouse have no SQL twin here.
 
 from __future__ import annotations
 
+from lodgewise.operators.listing_files_compared import DRIFT_FEATURES
 from lodgewise.schemas import LISTING_FIELDS
 from pyspark.sql import types as T
 
@@ -388,3 +389,75 @@ _TEXT_COLUMNS = {n for n, t in LISTING_FIELDS if isinstance(t, (T.StringType, T.
 DESCRIBE_LISTINGS_SQL = f"WITH bronze AS ({BRONZE_LISTINGS_SQL}) " + " UNION ALL ".join(
     _describe_text(c) if c in _TEXT_COLUMNS else _describe_numeric(c) for c in _BRONZE_COLUMNS
 )
+
+# The greatest distance between two cumulative shares lies at one of the values.
+LISTING_FILE_DRIFT_SQL = """
+WITH cells AS (
+  UNPIVOT (SELECT src_file, """ + ", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in DRIFT_FEATURES) + """ FROM listing_rows)
+  ON """ + ", ".join(DRIFT_FEATURES) + """ INTO NAME feature VALUE v
+), vals AS (SELECT * FROM cells WHERE NOT isnan(v)),
+files AS (SELECT DISTINCT src_file FROM listing_rows),
+steps AS (SELECT DISTINCT feature, v FROM vals),
+counts AS (SELECT feature, v, src_file, count(*) AS n FROM vals GROUP BY ALL),
+grid AS (
+  SELECT f.src_file, s.feature, s.v, coalesce(c.n, 0) AS mine, t.n - coalesce(c.n, 0) AS others
+  FROM files f CROSS JOIN steps s
+  JOIN (SELECT feature, v, sum(n) AS n FROM counts GROUP BY ALL) t ON t.feature = s.feature AND t.v = s.v
+  LEFT JOIN counts c ON c.feature = s.feature AND c.v = s.v AND c.src_file = f.src_file
+), running AS (
+  SELECT src_file, feature, sum(mine) OVER w AS mine, sum(others) OVER w AS others,
+         sum(mine) OVER a AS all_mine, sum(others) OVER a AS all_others
+  FROM grid WINDOW a AS (PARTITION BY src_file, feature), w AS (PARTITION BY src_file, feature ORDER BY v)
+), gaps AS (
+  SELECT src_file, feature, max(abs(mine / nullif(all_mine, 0) - others / nullif(all_others, 0))) AS gap
+  FROM running GROUP BY ALL
+), medians AS (
+  SELECT f.src_file, v.feature,
+         count(*) FILTER (v.src_file = f.src_file) AS file_values, count(*) FILTER (v.src_file <> f.src_file) AS other_values,
+         median(v.v) FILTER (v.src_file = f.src_file) AS file_median, median(v.v) FILTER (v.src_file <> f.src_file) AS other_median
+  FROM files f CROSS JOIN vals v GROUP BY ALL
+)
+SELECT f.src_file, n.feature, coalesce(file_values, 0) AS file_values, coalesce(other_values, 0) AS other_values,
+       file_median, other_median, gap
+FROM files f CROSS JOIN (SELECT unnest([""" + ", ".join(f"'{c}'" for c in DRIFT_FEATURES) + """]) AS feature) n
+LEFT JOIN medians m ON m.src_file = f.src_file AND m.feature = n.feature
+LEFT JOIN gaps g ON g.src_file = f.src_file AND g.feature = n.feature
+"""
+
+BEST_VALUE_LISTINGS_SQL = """
+WITH offers AS (
+  SELECT *, lower(trim(room_type)) AS label FROM listing_rows
+  WHERE room_type IS NOT NULL AND NOT isnan(realSum) AND NOT isnan(guest_satisfaction_overall)
+    AND NOT isnan(dist) AND NOT isnan(person_capacity)
+)
+SELECT src_file, row_index, room_type, realSum, guest_satisfaction_overall, dist, person_capacity, lat, lng
+FROM offers a
+WHERE NOT EXISTS (
+  SELECT 1 FROM offers b
+  WHERE b.src_file = a.src_file AND b.label = a.label AND b.realSum <= a.realSum AND b.dist <= a.dist
+    AND b.guest_satisfaction_overall >= a.guest_satisfaction_overall AND b.person_capacity >= a.person_capacity
+    AND (b.realSum < a.realSum OR b.dist < a.dist OR b.guest_satisfaction_overall > a.guest_satisfaction_overall
+         OR b.person_capacity > a.person_capacity))
+"""
+
+REPAIRED_LISTINGS_SQL = """
+WITH landed AS (SELECT src_file, row_index, """ + ", ".join(_clean(n) for n, _ in LISTING_FIELDS) + """ FROM listing_rows),
+centres AS (
+  SELECT src_file, median(lat) AS mid_lat, median(lng) AS mid_lng FROM landed
+  WHERE isfinite(lat) AND isfinite(lng) GROUP BY src_file
+), spellings AS (
+  SELECT room_type, lower(trim(room_type)) AS label, count(*) AS n FROM landed WHERE room_type IS NOT NULL GROUP BY ALL
+), usual AS (
+  SELECT room_type, first_value(room_type) OVER (PARTITION BY label ORDER BY n DESC, room_type) AS usual_label FROM spellings
+), judged AS (
+  SELECT l.*, u.usual_label, coalesce(
+           isfinite(lat) AND isfinite(lng)
+           AND sqrt((lng - mid_lat) ** 2 + (lat - mid_lng) ** 2) < sqrt((lat - mid_lat) ** 2 + (lng - mid_lng) ** 2), false) AS swapped
+  FROM landed l LEFT JOIN centres c ON c.src_file = l.src_file LEFT JOIN usual u ON u.room_type = l.room_type
+)
+SELECT src_file, row_index, """ + ", ".join(
+    {"room_type": "usual_label AS room_type", "lat": "CASE WHEN swapped THEN lng ELSE lat END AS lat",
+     "lng": "CASE WHEN swapped THEN lat ELSE lng END AS lng"}.get(n, n) for n, _ in LISTING_FIELDS) + """,
+  swapped AS coordinates_swapped, coalesce(room_type <> usual_label, false) AS label_changed
+FROM judged
+"""

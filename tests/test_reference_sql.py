@@ -54,6 +54,9 @@ PAIRS = {
     "price_quantiles_by_city": sql.PRICE_QUANTILES_BY_CITY_SQL,
     "quarantine_unloadable_rows": sql.QUARANTINE_SQL,
     "describe_listings": sql.DESCRIBE_LISTINGS_SQL,
+    "listing_file_drift": sql.LISTING_FILE_DRIFT_SQL,
+    "best_value_listings": sql.BEST_VALUE_LISTINGS_SQL,
+    "repair_listing_rows": sql.REPAIRED_LISTINGS_SQL,
 }
 
 
