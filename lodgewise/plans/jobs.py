@@ -15,6 +15,7 @@ from lodgewise.operators import enrichment, geocode, page_metrics, profiling, re
 from lodgewise.operators import warehouse as wh
 from lodgewise.operators import listing_files_compared as compared
 from lodgewise.operators.best_value import best_value_listings as best_value
+from lodgewise.operators.comparable_prices import nearest_comparable_prices as comparable_prices
 from lodgewise.operators.correlation import correlation_matrix
 from lodgewise.plans import refresh
 from lodgewise.plans import silver as sv
@@ -328,6 +329,11 @@ def best_value_listings(spark: SparkSession, folder: str) -> DataFrame:
     return best_value(inputs.listing_rows(spark, folder))
 
 
+def nearest_comparable_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """What the ten nearest listings of the same room type charge, for every listing."""
+    return comparable_prices(sv.bronze_from_rows(inputs.listing_rows(spark, folder)).select(*BRONZE_SCHEMA.names))
+
+
 # ---- gold loads -------------------------------------------------------------------------------
 
 def _dimension_job(spark: SparkSession, folder: str, table: str) -> DataFrame:
