@@ -4,6 +4,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from lodgewise.operators import geocode
 from lodgewise.operators.geocode import country_name_lookup, nearest_place
 
 
@@ -17,7 +18,9 @@ def _brute(points, places):
     return out
 
 
-def test_grid_join_equals_brute_force(spark):
+@pytest.mark.parametrize("broadcast_rows", [geocode.BROADCAST_ROW_LIMIT, 0])
+def test_grid_join_equals_brute_force(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(geocode, "BROADCAST_ROW_LIMIT", broadcast_rows)
     rng = random.Random(7)
     places = [(i, f"P{i}", "AA", rng.uniform(30, 60), rng.uniform(-10, 30)) for i in range(300)]
     # Duplicate coordinates with a larger id: the tie goes to the smaller id.
@@ -40,6 +43,16 @@ def test_equidistant_places_pick_smallest_id(spark):
     assert (row.place_id, row.distance_deg) == (4, 1.0)
 
 
+def test_candidates_of_points_are_never_sorted(spark, monkeypatch, capsys):
+    plans = []
+    checkpoint = type(spark.range(1)).checkpoint
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", lambda df, eager=True: plans.append(df) or checkpoint(df, eager))
+    places = spark.createDataFrame([(1, "X", "AA", 0.0, 0.0)], "place_id long, name string, cc string, lat double, lng double")
+    nearest_place(spark.createDataFrame([(0.0, 0.01), (0.02, 0.0)], "lat double, lng double"), places)
+    plans[0].explain()
+    assert "Sort" not in capsys.readouterr().out
+
+
 def test_unknown_code_fails(spark):
     places = spark.createDataFrame([(1, "X", "ZZ", 0.0, 0.0)], "place_id long, name string, cc string, lat double, lng double")
     codes = spark.createDataFrame([("AA", "Aland")], "alpha_2 string, name string")
