@@ -118,16 +118,20 @@ def read_city_prices(store: TableStore) -> DataFrame:
 
 
 def page_metric_stream(spark: SparkSession, landing: str, store: TableStore, checkpoint: str,
-                       max_files: int | None = 1) -> None:
-    """Extract metrics from newly landed pages and merge them into the current-value table."""
+                       max_files: int | None = 1000) -> None:
+    """Extract metrics from newly landed pages and merge them into the current-value table.
+
+    A merge costs about the same for one page as for hundreds, so up to ``max_files`` files share one.
+    """
     from lodgewise.plans.jobs import upsert_latest_metrics
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = html_table_rows(batch)
+        rows = html_table_rows(batch).persist()  # both rules read them several times
         cost = page_metrics.extract_cost_metrics(rows)
         wellbeing = page_metrics.extract_wellbeing_metrics(rows)
         history = page_metrics.country_metric_history(batch, cost, wellbeing)
         upsert_latest_metrics(store, "country_metrics", history)
+        rows.unpersist()
 
     reader = spark.readStream.schema(PAGE_SCHEMA).format("parquet")
     if max_files:
