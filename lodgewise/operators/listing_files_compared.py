@@ -57,18 +57,31 @@ def repair_listing_rows(listing_rows: DataFrame) -> DataFrame:
     )
 
 
-def _running(counts: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """``counts`` with the number of values up to and including ``v`` within ``keys``.
+def _starts(counts: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """For each group and range of values, how many of the group's values lie in earlier ranges."""
+    earlier = Window.partitionBy(*keys).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    return broadcast_if_bounded(counts.groupBy(*keys, "part").agg(F.sum("n").alias("held")).select(
+        *keys, "part", F.coalesce(F.sum("held").over(earlier), F.lit(0)).alias(name)))
+
+
+def _ranked(counts: DataFrame) -> DataFrame:
+    """``counts`` with the number of values before and up to ``v``, in the file and in all files.
 
     ``part`` numbers ranges of ``v`` in ascending order.  Each range is summed by itself and starts
-    from the total of those before it, so no task sorts all values of a group.
+    from the total of those before it, so no task sorts all values of a feature.  One shuffle serves
+    all three sums.
     """
-    earlier = Window.partitionBy(*keys).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.groupBy(*keys, "part").agg(F.sum("n").alias("held")).select(
-        *keys, "part", F.coalesce(F.sum("held").over(earlier), F.lit(0)).alias("start"))
-    inside = F.sum("n").over(Window.partitionBy(*keys, "part").orderBy("v"))
-    return counts.withColumn("inside", inside).join(starts, [*keys, "part"]).withColumn(
-        name, F.col("start") + F.col("inside")).drop("start", "inside")
+    key, within = ["feature", "src_file"], ["feature", "part"]
+    summed = counts.repartition(*within).withColumns({
+        "all_inside": F.sum("n").over(Window.partitionBy(*within).orderBy("v")),
+        "equal": F.sum("n").over(Window.partitionBy(*within, "v")),
+        "inside": F.sum("n").over(Window.partitionBy(*within, "src_file").orderBy("v"))})
+    return (
+        summed.join(_starts(counts, ["feature"], "all_start"), within).join(_starts(counts, key, "start"), [*key, "part"])
+        .withColumns({"all_upto": F.col("all_start") + F.col("all_inside"), "upto": F.col("start") + F.col("inside")})
+        .select(*key, "part", "v", "n", "all_upto", (F.col("all_upto") - F.col("equal")).alias("all_before"),
+                "upto", (F.col("upto") - F.col("n")).alias("before"))
+    )
 
 
 def listing_file_drift(listing_rows: DataFrame) -> DataFrame:
@@ -88,16 +101,12 @@ def listing_file_drift(listing_rows: DataFrame) -> DataFrame:
     sizes = counts.groupBy(*key).agg(F.sum(F.when(F.col("v").isNotNull(), F.col("n")).otherwise(0)).alias("file_values"))
     totals = sizes.groupBy("feature").agg(F.sum("file_values").alias("total"))
     # One row for each feature.
-    sizes = sizes.join(F.broadcast(totals), "feature").withColumn("other_values", F.col("total") - F.col("file_values"))
-
-    counts = counts.where("v is not null")
-    values = _running(counts.groupBy("feature", "part", "v").agg(F.sum("n").alias("n")), ["feature"], "all_upto").withColumn(
-        "all_before", F.col("all_upto") - F.col("n")).drop("n").checkpoint()
-    steps = (
-        _running(counts, key, "upto").withColumn("before", F.col("upto") - F.col("n"))
-        .join(values, ["feature", "part", "v"]).join(sizes, key)
-        .withColumns({"others_upto": F.col("all_upto") - F.col("upto"), "others_before": F.col("all_before") - F.col("before")})
-    )
+    sizes = broadcast_if_bounded(
+        sizes.join(F.broadcast(totals), "feature").withColumn("other_values", F.col("total") - F.col("file_values")))
+
+    values = _ranked(counts.where("v is not null")).checkpoint()
+    steps = values.join(sizes, key).withColumns({
+        "others_upto": F.col("all_upto") - F.col("upto"), "others_before": F.col("all_before") - F.col("before")})
 
     def apart(mine: str, others: str) -> Column:
         return F.abs(F.col(mine) / F.col("file_values") - F.try_divide(others, "other_values"))

@@ -121,3 +121,12 @@ def test_a_file_that_lands_in_parts_has_one_audit(spark, scratch):
         quality_stream(spark, landing, store, f"{scratch}/checkpoint")
     found = sorted(map(str, read_quality(store).collect()))
     assert found == sorted(map(str, listing_quality_by_file(rows).collect())) and len(found) == 2
+
+
+def test_values_are_ranked_across_ranges_in_the_file_and_among_all(spark):
+    from lodgewise.operators.listing_files_compared import _ranked
+
+    counts = [("dist", "a", 1.0, 2, 0), ("dist", "b", 1.0, 1, 0), ("dist", "a", 2.0, 1, 0), ("dist", "b", 5.0, 4, 1), ("dist", "a", 5.0, 1, 1)]
+    ranked = _ranked(spark.createDataFrame(counts, "feature string, src_file string, v double, n long, part int"))
+    assert sorted(tuple(r) for r in ranked.select("src_file", "v", "before", "upto", "all_before", "all_upto").collect()) == [
+        ("a", 1.0, 0, 2, 0, 3), ("a", 2.0, 2, 3, 3, 4), ("a", 5.0, 3, 4, 4, 9), ("b", 1.0, 0, 1, 0, 3), ("b", 5.0, 1, 5, 4, 9)]
