@@ -4,6 +4,7 @@ import statistics
 
 import pytest
 
+from lodgewise.operators import comparable_prices
 from lodgewise.operators.comparable_prices import nearest_comparable_prices
 
 
@@ -39,3 +40,27 @@ def test_nearest_prices_equal_every_comparison(spark):
         assert mine[:7] == theirs[:7]
         assert mine[7] == (None if theirs[7] is None else pytest.approx(theirs[7], abs=1e-6))
     assert nearest_comparable_prices(table.limit(0)).count() == 0
+
+
+def test_listings_are_compared_in_small_tiles(spark, monkeypatch):
+    monkeypatch.setattr(comparable_prices, "TILE_ROWS", 40)
+    # Tiles of the first range are too large for the crowded street, which takes the second one.
+    monkeypatch.setattr(comparable_prices, "LEVELS", ((0, 8), (9, 26)))
+    rng = random.Random(7)
+    spots = [(50 + rng.gauss(0, 0.3), 5 + rng.gauss(0, 0.3)) for _ in range(400)]
+    spots += [(50 + rng.gauss(0, 1e-4), 5 + rng.gauss(0, 1e-4)) for _ in range(200)] + [(50.0, 7.5), (-40.0, 100.0)]
+    spots += [(50.01, 5.01)] * 30
+    rows = [(i, "weekday", "Private room", *spot, float(100 + i)) for i, spot in enumerate(spots)]
+    table = spark.createDataFrame(rows, "bedrooms int, day_type string, room_type string, lat double, lng double, realSum double")
+
+    points = table.withColumns({"label": table.room_type, "id": table.bedrooms})
+    tiled = comparable_prices._with_tiles(points).where("lat != 50.01").checkpoint()
+    assert tiled.groupBy("tile").count().agg({"count": "max"}).first()[0] <= 40
+    assert tiled.count() == 602
+
+    found = {r.realSum: r for r in nearest_comparable_prices(table).collect()}
+    assert len(found) == len(rows)
+    for i, *_, lat, lng, price in rows:
+        near = sorted((km((lat, lng), r[3:5]), r[5]) for r in rows if r[0] != i)[:10]
+        assert found[price].median_price == statistics.median(p for _, p in near)
+        assert found[price].farthest_km == pytest.approx(near[-1][0], abs=1e-6)
