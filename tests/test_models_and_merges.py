@@ -85,3 +85,28 @@ def test_clusters_cover_every_row_and_split_blobs(spark):
     a = sorted((round(r.center_lat, 1), r.listing_rows, round(r.mean_price)) for r in out if r.city == "A")
     assert a == [(10.0, 60, 100), (10.5, 60, 300)]
     assert [(r.listing_rows, r.mean_price) for r in out if r.city == "B"] == [(3, 50.0)]
+
+
+def test_settled_cities_leave_the_passes(spark, monkeypatch):
+    rng = random.Random(8)
+    still = [("Still", "X", lat, lat, 50.0) for lat in (1.0, 2.0) for _ in range(3)]
+    still += [("Still", "X", 1.0 + i * 1e-6, 1.0, 50.0) for i in range(300)]
+    moving = [("Moving", "Y", rng.gauss(0, 1), rng.gauss(0, 1), float(i)) for i in range(200)]
+    schema = "city string, country string, lat double, lng double, price double"
+    kept, checkpoint = [], type(spark.range(0)).checkpoint
+
+    def noted(df, eager=True):
+        out = checkpoint(df, eager)
+        if "w" in out.columns:
+            kept.append({r.city for r in out.select("city").distinct().collect()})
+        return out
+
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", noted)
+    both = location_clusters(spark.createDataFrame(still + moving, schema), k=3).collect()
+    assert kept[0] == {"Still", "Moving"} and kept[1] == {"Moving"}
+    alone = [r for rows in (still, moving) for r in location_clusters(spark.createDataFrame(rows, schema), k=3).collect()]
+
+    def plain(rows):
+        return sorted((r.city, r.cluster, round(r.center_lat, 7), round(r.center_lng, 7), r.listing_rows) for r in rows)
+
+    assert plain(both) == plain(alone)
