@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lodgewise.operators import geocode
-from lodgewise.operators.geocode import country_name_lookup, nearest_place
+from lodgewise.operators.geocode import attach_places, country_name_lookup, geocode_points, moved_listings, nearest_place
 
 
 def _brute(points, places):
@@ -53,6 +53,37 @@ def test_candidates_of_points_are_never_sorted(spark, monkeypatch, capsys):
     assert "Sort" not in capsys.readouterr().out
 
 
+PLACES = "place_id long, name string, cc string, lat double, lng double"
+
+
+@pytest.mark.parametrize("limit", ["CELL_LIMIT", "BROADCAST_ROW_LIMIT", None])
+def test_rows_get_the_place_that_a_full_search_finds(spark, monkeypatch, limit):
+    if limit:
+        monkeypatch.setattr(geocode, limit, 30 if limit == "CELL_LIMIT" else 0)
+    rng = random.Random(3)
+    places = [(i, f"P{i}", "AA", rng.uniform(40, 44), rng.uniform(-2, 2)) for i in range(200)]
+    points = [(rng.uniform(40, 44), rng.uniform(-2, 2)) for _ in range(300)]
+    points += [(-60.0, 100.0), (5e6, -3.0), (None, 1.0), (1.0, float("nan")), *points[:9]]
+    rows = spark.createDataFrame([(i, *p) for i, p in enumerate(points)], "id long, lat double, lng double")
+    codes = spark.createDataFrame([("AA", "Aland")], "alpha_2 string, name string")
+    placed = attach_places(rows, geocode_points(rows, spark.createDataFrame(places, PLACES), codes)).collect()
+    nearest = _brute(points, places)
+    assert {r.id: r.place_id for r in placed} == {i: nearest.get(p) for i, p in enumerate(points)}
+    assert len(placed) == len(points)
+    assert all((r.city, r.country) == ((f"P{r.place_id}", "Aland") if r.place_id is not None else (None, None)) for r in placed)
+
+
+def test_rows_are_not_shuffled_to_find_their_places(spark, capsys):
+    places = spark.createDataFrame([(1, "X", "AA", 0.0, 0.0), (2, "Y", "AA", 1.0, 0.0)], PLACES)
+    codes = spark.createDataFrame([("AA", "Aland")], "alpha_2 string, name string")
+    rows = spark.createDataFrame([(0.0, 0.01), (0.9, 0.0)], "lat double, lng double")
+    located = geocode_points(rows, places, codes)
+    newer = geocode_points(rows, places.where("place_id = 2"), codes)
+    attach_places(rows, located.checkpoint()).explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert [tuple(r) for r in moved_listings(rows, located, newer).collect()] == [(1, 2, "X", "Aland", "Y", "Aland", 1)]
+
+
 def test_unknown_code_fails(spark):
     places = spark.createDataFrame([(1, "X", "ZZ", 0.0, 0.0)], "place_id long, name string, cc string, lat double, lng double")
     codes = spark.createDataFrame([("AA", "Aland")], "alpha_2 string, name string")
