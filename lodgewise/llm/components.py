@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import gc
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgewise.sources.store import shared_root
+from lodgewise.sources.store import new_scratch, shared_root
 
 
 def saved(df: DataFrame) -> DataFrame:
@@ -17,14 +18,31 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame) -> DataFrame:
+    """The rows written to the shared folder as Parquet and read from there; no shuffle files of theirs stay.
+
+    For large tables: the columns are packed, and later steps read only those they use.  ``saved``
+    keeps a table's shuffle files until Python lets go of it, often a step later.
+    """
+    spark = df.sparkSession
+    path = new_scratch(spark, "rows")
+    release(spark)
+    df.write.parquet(path)
+    release(spark)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def release(spark: SparkSession) -> None:
     """Lets Spark delete the shuffle files of tables that nothing refers to any more.
 
     Spark does so only when its driver collects garbage, which a long chain of
     small jobs rarely causes, so files would pile up on the executors' disks.
+    Those of the latest job only go with a second collection, once the first has been followed up.
     """
     gc.collect()
     spark.sparkContext._jvm.System.gc()
+    time.sleep(0.1)
+    spark.sparkContext._jvm.System.gc()
 
 
 def components(links: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from lodgewise.llm.components import saved
+from lodgewise.llm.components import written
 from lodgewise.llm.suffix_merge import equal_windows
 from lodgewise.llm.text_arrays import U64, Texts, chunks, gram_hashes, mixed, prefix_hashes, span_hashes, text_column, map_batches
 
@@ -212,8 +212,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     without ``doc_id`` are compared with nothing.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found = saved(_settled(_segments_of(docs)))
-    pieces = saved(_pieces(found.where("not repeated"), docs))
+    found = written(_settled(_segments_of(docs)))
+    pieces = written(_pieces(found.where("not repeated"), docs))
     span = ("doc_id", "start", "stop")
     merged = (pieces.where("piece is not null").repartition("anchor").sortWithinPartitions("anchor")
               .mapInArrow(_merged, "doc_id long, start long, stop long"))
