@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from lodgewise.llm.components import components, saved
+from lodgewise.llm.components import components, saved, written
 from lodgewise.llm.text_arrays import CHUNK_BYTES, U64, Texts, chunks, mixed, text_column, words_of, map_batches
 
 # 47 bands of 6 coordinates miss a pair of exactly 80 % similarity less than once
@@ -192,7 +192,7 @@ def _rare_pairs(members: DataFrame, docs: DataFrame, size: int, percent: int) ->
     texts = (_texts(docs, members.select("doc")).dropDuplicates(["doc_id"])
              .join(members.distinct().withColumnRenamed("doc", "doc_id"), "doc_id")
              .select(F.col("doc_id").alias("doc"), "text", "component"))
-    shingles = saved(texts.mapInArrow(run, "doc long, component long, size long, shingle long"))
+    shingles = written(texts.mapInArrow(run, "doc long, component long, size long, shingle long"))
     holders = shingles.groupBy("shingle").agg(
         F.count("*").alias("holders"), F.min("component").alias("low"), F.max("component").alias("high")
     ).where("low < high").select("shingle", "holders")
@@ -200,7 +200,7 @@ def _rare_pairs(members: DataFrame, docs: DataFrame, size: int, percent: int) ->
     # share: p / (1 + p) of both sizes, so p of the larger set and 2p / (1 + p) of the smaller.
     # Room is the number of shingles from there to the end, so those of one component needn't be ranked.
     room = F.row_number().over(Window.partitionBy("doc").orderBy(F.desc("holders"), F.desc("shingle")))
-    first = saved(
+    first = written(
         shingles.join(holders, "shingle").withColumn("room", room)
         .where(F.col("room") * 100 >= F.col("size") * percent)
         .select("shingle", "doc", "component", "size", "room"))
@@ -231,14 +231,14 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5,
     stay apart, only those that share a rare shingle are compared further.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    features = saved(_features(docs, shingle_words))
+    features = written(_features(docs, shingle_words))
     sets = features.where("doc_id is not null and n_shingles > 0")
     classes = sets.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("doc"))
     firsts = sets.join(classes.select(F.col("doc").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     buckets = firsts.select(F.explode("bands").alias("band"), F.col("doc_id").alias("doc"),
                             F.col("n_shingles").alias("size"))
     shared = buckets.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    buckets = saved(buckets.join(shared, "band").withColumn("component", F.col("doc")))
+    buckets = written(buckets.join(shared, "band")).withColumn("component", F.col("doc"))
     found = _linked(buckets, firsts.select("doc_id", "sketch"), docs, shingle_words, percent)
     joined = classes.join(found, F.col("doc") == F.col("node"), "left").select(
         "set_a", "set_b", F.coalesce("component", "doc").alias("component"))
@@ -257,7 +257,7 @@ def _linked(buckets: DataFrame, sketches: DataFrame, docs: DataFrame, shingle_wo
     for turn in range(HUB_ROUNDS + 1):
         mixed_buckets, listed = buckets, False
         if turn:
-            mixed_buckets = saved(buckets.join(
+            mixed_buckets = written(buckets.join(
                 buckets.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                 .where("low < high").select("band"), "band"))
             sizes = mixed_buckets.groupBy("band", "component").agg(F.count("*").alias("n"))
@@ -282,7 +282,7 @@ def _linked(buckets: DataFrame, sketches: DataFrame, docs: DataFrame, shingle_wo
         found = components(links)
         if listed:
             break
-        buckets = saved(mixed_buckets.drop("component").join(
+        buckets = written(mixed_buckets.drop("component").join(
             found.select(F.col("node").alias("doc"), "component"), "doc", "left")
             .select("band", "doc", "size", F.coalesce("component", "doc").alias("component")))
     return found
